@@ -182,7 +182,7 @@ def disease_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------------- SQL
 
-_PROFILE_BODY = """
+PROFILES_CTE = """
 ctd AS (
   SELECT r.target AS disease_id, list_sort(list_distinct(list(c.name) FILTER (WHERE c.name IS NOT NULL))) AS names
   FROM rels AS r JOIN nodes AS c ON c.id = r.source
@@ -211,12 +211,12 @@ profiles AS (
 """
 
 ALL_DISEASE_PROFILES_SQL = f"""
-WITH {GRAPH_CTES}, {_PROFILE_BODY}
+WITH {GRAPH_CTES}, {PROFILES_CTE}
 SELECT * FROM profiles
 """
 
 DISEASE_PROFILE_SQL = f"""
-WITH {GRAPH_CTES}, {_PROFILE_BODY}
+WITH {GRAPH_CTES}, {PROFILES_CTE}
 SELECT * FROM profiles
 WHERE disease_id IN (SELECT disease_id FROM disease_requests WHERE ask = 'profile')
 """
