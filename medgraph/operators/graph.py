@@ -115,10 +115,25 @@ class Graph:
     def of_kind(self, kind: str) -> DataFrame:
         return self.nodes.where(F.col("kind") == kind)
 
+    def materialize(self) -> "Graph":
+        """Compute nodes and relationships once and keep them in the session's
+        shared checkpoint folder.
+
+        Questions that read several relationship types would otherwise scan
+        and de-duplicate the raw lines once per type (each type filter is
+        pushed down into its own branch of the plan). After this, each type
+        is a filter over the written subset, and the lineage stays short.
+        """
+        from medgraph.session import work_dir
+        work_dir(self.nodes.sparkSession)
+        return Graph(nodes=self.nodes.checkpoint(eager=True),
+                     relationships=self.relationships.checkpoint(eager=True))
+
 
 def build_graph(node_rows: DataFrame, edge_rows: DataFrame,
                 rel_types: Iterable[str] | None = None,
-                node_columns: Iterable[str] = ("name", "kind")) -> Graph:
+                node_columns: Iterable[str] = ("name", "kind"),
+                materialize: bool = False) -> Graph:
     """Stored nodes and relationships from raw lines, optionally of some types only.
 
     Restricting ``rel_types`` filters the edge scan before de-duplication and
@@ -127,7 +142,8 @@ def build_graph(node_rows: DataFrame, edge_rows: DataFrame,
     cols = list(dict.fromkeys(["kind", *node_columns]))
     nodes = stored_nodes(node_rows, cols)
     rels = endpoint_kinds(edge_triples(edge_rows, rel_types), nodes)
-    return Graph(nodes=nodes, relationships=rels)
+    graph = Graph(nodes=nodes, relationships=rels)
+    return graph.materialize() if materialize else graph
 
 
 def relationships(node_rows: DataFrame, edge_rows: DataFrame,

@@ -172,3 +172,34 @@ def path_counts(graph: Graph, diseases: DataFrame | None = None) -> DataFrame:
         F.count(F.lit(1)).alias("compounds"))
     return (_anatomy_gene_steps(graph, diseases).join(per_gene, ["gene_id", "compound_rel"])
             .groupBy("disease_id").agg(F.sum("compounds").alias("paths")))
+
+
+def candidate_support(graph: Graph, diseases: DataFrame | None = None) -> DataFrame:
+    """Per candidate pair: distinct supporting genes, distinct anatomies and
+    the number of opposite paths, without listing the paths.
+
+    * genes and paths come from (disease, gene, direction) rows carrying how
+      many of the disease's anatomies reach the gene that way, joined to the
+      compounds regulating the gene the opposite way;
+    * anatomies come from (anatomy, compound) opposite pairs, which do not
+      depend on the disease, joined to the disease's anatomies.
+    Both sides are far smaller than the path list.
+    """
+    steps = _anatomy_gene_steps(graph, diseases)
+    compounds = _compound_gene_steps(graph)
+    per_gene = steps.groupBy("disease_id", "gene_id", "compound_rel").agg(
+        F.count(F.lit(1)).alias("anatomy_paths"))
+    genes_paths = (per_gene.join(compounds, ["gene_id", "compound_rel"])
+                   .groupBy("disease_id", "compound_id").agg(
+                       F.count_distinct("gene_id").alias("genes"),
+                       F.sum("anatomy_paths").alias("paths")))
+    anatomy_compounds = (steps.select("anatomy_id", "gene_id", "compound_rel").distinct()
+                         .join(compounds, ["gene_id", "compound_rel"])
+                         .select("anatomy_id", "compound_id").distinct())
+    located = steps.select("disease_id", "anatomy_id").distinct()
+    anatomies = (located.join(anatomy_compounds, "anatomy_id")
+                 .groupBy("disease_id", "compound_id").agg(F.count(F.lit(1)).alias("anatomies")))
+    return (genes_paths.join(anatomies, ["disease_id", "compound_id"])
+            .join(known_drugs(graph), ["disease_id", "compound_id"], "left_anti")
+            .select("disease_id", "compound_id", "genes", "anatomies",
+                    F.col("paths").cast("bigint").alias("paths")))

@@ -31,8 +31,10 @@ CANDIDATE_TYPES = ("DlA", "AuG", "AdG", "CuG", "CdG", "CtD", "CpD")
 
 
 def _graph(spark: SparkSession, tables_dir: str, rel_types=None) -> Graph:
+    """The graph restricted to ``rel_types``, computed once for the question
+    (it is read once per relationship type and pattern step)."""
     return build_graph(tables.node_rows(spark, tables_dir), tables.edge_rows(spark, tables_dir),
-                       rel_types)
+                       rel_types, materialize=True)
 
 
 def _requested(spark: SparkSession, tables_dir: str, graph: Graph, ask: str | None) -> DataFrame:
@@ -158,7 +160,8 @@ def candidate_paths(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def candidate_support(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return candidate_support_frame(candidate_paths(spark, tables_dir))
+    graph = _graph(spark, tables_dir, CANDIDATE_TYPES)
+    return traverse.candidate_support(graph, _requested(spark, tables_dir, graph, "candidates"))
 
 
 def candidate_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
