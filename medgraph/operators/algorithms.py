@@ -2,7 +2,7 @@
 
 Iterative algorithms keep their state (labels, ranks, visited sets) in a
 DataFrame, one row per node or per pair, and cut the growing lineage by
-checkpointing it to the session's shared checkpoint folder every round, so a
+writing it as Parquet to the session's shared work folder every round, so a
 lost executor costs one round, not a recomputation from the start.
 """
 
@@ -13,14 +13,13 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from medgraph.session import work_dir
+from medgraph.session import materialize
 
 MAX_ROUNDS = 100
 
 
 def _checkpoint(df: DataFrame) -> DataFrame:
-    work_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    return materialize(df, "round")
 
 
 def undirected_links(rels: DataFrame, rel_types: Iterable[str] | None = None) -> DataFrame:
@@ -65,7 +64,7 @@ def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
 # -------------------------------------------------------------- PageRank
 
 def pagerank(nodes: DataFrame, arcs: DataFrame, damping: float = 0.85,
-             tolerance: float = 1e-10, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+             relative_error: float = 1e-3, max_rounds: int = MAX_ROUNDS) -> DataFrame:
     """(id, score) solving r = (1-d)/N + d * (sum of r(u)/outdeg(u) over arcs
     u->v + dangling mass / N); scores sum to 1.
 
@@ -73,7 +72,10 @@ def pagerank(nodes: DataFrame, arcs: DataFrame, damping: float = 0.85,
     table with each source's out-degree is built once; every round joins the
     current ranks to it, sums contributions per target and spreads the mass of
     nodes without out-arcs evenly. One small aggregate per round returns the
-    dangling mass and the change, which decides when to stop.
+    dangling mass and the largest relative change of any score. Near
+    convergence a score's remaining error is about d/(1-d) times its last
+    change, so rounds stop once every change is below
+    relative_error * (1-d)/d.
     """
     n = nodes.count()
     if n == 0:
@@ -87,6 +89,7 @@ def pagerank(nodes: DataFrame, arcs: DataFrame, damping: float = 0.85,
         F.lit(1.0 / n).alias("score")))
     dangling = ranks.where(~F.col("has_out")).agg(F.sum("score")).first()[0] or 0.0
     base = (1.0 - damping) / n
+    tolerance = relative_error * (1.0 - damping) / damping
     for _ in range(max_rounds):
         contrib = (weighted.join(ranks.select(F.col("id").alias("source"), "score"), "source")
                    .groupBy(F.col("target").alias("id"))
@@ -97,7 +100,8 @@ def pagerank(nodes: DataFrame, arcs: DataFrame, damping: float = 0.85,
                                              + F.lit(dangling / n))).alias("score")))
         new = _checkpoint(new)
         stats = new.agg(F.sum(F.when(~F.col("has_out"), F.col("score"))).alias("dangling"),
-                        F.sum(F.abs(F.col("score") - F.col("old"))).alias("delta")).first()
+                        F.max(F.abs(F.col("score") - F.col("old")) / F.col("score"))
+                        .alias("delta")).first()
         ranks = new.drop("old")
         dangling = stats["dangling"] or 0.0
         if stats["delta"] < tolerance:
@@ -107,6 +111,15 @@ def pagerank(nodes: DataFrame, arcs: DataFrame, damping: float = 0.85,
 
 # ------------------------------------------------------------ reachability
 
+def encode_ids(ids: DataFrame) -> DataFrame:
+    """(id, code): a long code per distinct id, for joins and shuffles on
+    8-byte keys instead of strings. The codes come from
+    ``monotonically_increasing_id`` (no shuffle) and are checkpointed at once
+    so that every later use sees the same codes."""
+    return _checkpoint(ids.select("id").distinct()
+                       .withColumn("code", F.monotonically_increasing_id()))
+
+
 def reachability(arcs: DataFrame, starts: DataFrame | None = None) -> DataFrame:
     """(start, node, depth): every node reachable from each start by a directed
     chain of one or more arcs, with its shortest chain length.
@@ -114,26 +127,40 @@ def reachability(arcs: DataFrame, starts: DataFrame | None = None) -> DataFrame:
     Breadth-first and set-based: each round extends only the newest frontier
     by one arc and drops pairs already reached. A start reached again through
     a cycle is not listed. ``starts`` (column ``start``) defaults to every arc
-    source.
+    source. Node ids are encoded as longs for the rounds and decoded at the end.
     """
-    arcs = arcs.select(F.col("source").alias("node"), F.col("target").alias("next")).distinct()
+    codes = encode_ids(arcs.select(F.col("source").alias("id")).unionByName(
+        arcs.select(F.col("target").alias("id"))))
+    code_of = {c: codes.select(F.col("id").alias(c), F.col("code").alias(f"{c}_code"))
+               for c in ("source", "target", "start")}
+    coded = _checkpoint(arcs.join(code_of["source"], "source").join(code_of["target"], "target")
+                        .select(F.col("source_code").alias("node"),
+                                F.col("target_code").alias("next")).distinct())
     if starts is None:
-        starts = arcs.select(F.col("node").alias("start")).distinct()
-    seen = _checkpoint(starts.select("start", F.col("start").alias("node"),
-                                     F.lit(0).alias("depth")))
-    frontier = seen
+        start_codes = coded.select(F.col("node").alias("start")).distinct()
+    else:
+        start_codes = starts.join(code_of["start"], "start").select(
+            F.col("start_code").alias("start"))
+    frontier = _checkpoint(start_codes.select("start", F.col("start").alias("node"),
+                                              F.lit(0).alias("depth")))
+    # Pairs reached so far: the union of every round's frontier, each written
+    # once, so no round rewrites what earlier rounds found.
+    seen = frontier
     depth = 0
     while True:
         depth += 1
-        step = (frontier.join(arcs, "node").select("start", F.col("next").alias("node"))
-                .distinct().join(seen, ["start", "node"], "left_anti")
+        step = (frontier.join(coded, "node").select("start", F.col("next").alias("node"))
+                .distinct().join(seen.select("start", "node"), ["start", "node"], "left_anti")
                 .withColumn("depth", F.lit(depth)))
         step = _checkpoint(step)
         if step.isEmpty():
             break
-        seen = _checkpoint(seen.unionByName(step))
+        seen = seen.unionByName(step)
         frontier = step
-    return seen.where(F.col("depth") > 0)
+    decode_start = codes.select(F.col("code").alias("start"), F.col("id").alias("start_id"))
+    decode_node = codes.select(F.col("code").alias("node"), F.col("id").alias("node_id"))
+    return (seen.where(F.col("depth") > 0).join(decode_start, "start").join(decode_node, "node")
+            .select(F.col("start_id").alias("start"), F.col("node_id").alias("node"), "depth"))
 
 
 def bounded_ball(links: DataFrame, centres: DataFrame, radius: int) -> DataFrame:

@@ -116,18 +116,17 @@ class Graph:
         return self.nodes.where(F.col("kind") == kind)
 
     def materialize(self) -> "Graph":
-        """Compute nodes and relationships once and keep them in the session's
-        shared checkpoint folder.
+        """Compute nodes and relationships once and write them to the session's
+        shared work folder.
 
         Questions that read several relationship types would otherwise scan
         and de-duplicate the raw lines once per type (each type filter is
         pushed down into its own branch of the plan). After this, each type
         is a filter over the written subset, and the lineage stays short.
         """
-        from medgraph.session import work_dir
-        work_dir(self.nodes.sparkSession)
-        return Graph(nodes=self.nodes.checkpoint(eager=True),
-                     relationships=self.relationships.checkpoint(eager=True))
+        from medgraph.session import materialize
+        return Graph(nodes=materialize(self.nodes, "graph-nodes"),
+                     relationships=materialize(self.relationships, "graph-relationships"))
 
 
 def build_graph(node_rows: DataFrame, edge_rows: DataFrame,

@@ -60,3 +60,18 @@ def work_dir(spark: SparkSession) -> str:
 def fresh_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unused folder below the work folder for one run of one job."""
     return f"{work_dir(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df, purpose: str = "stage"):
+    """Write ``df`` once as Parquet to a new folder under the work folder and
+    return a DataFrame reading it back.
+
+    This cuts the lineage like a checkpoint, but computes the plan once
+    (a reliable RDD checkpoint computes it a second time to write it) and
+    stores it columnar and compressed, so later scans read only the columns
+    they use.
+    """
+    spark = df.sparkSession
+    path = fresh_dir(spark, purpose)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
