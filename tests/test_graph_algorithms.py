@@ -123,3 +123,11 @@ def test_overlap_pairs_match_brute_force(spark):
         if shared >= 3:
             want[(a, b)] = (shared, round(shared / len(sets[a] | sets[b]), 9))
     assert got == want
+
+
+def test_reach_of_self_loop_and_cycle(spark):
+    rels = spark.createDataFrame(
+        [("g1", "GrG", "g1"), ("g2", "GrG", "g3"), ("g3", "GrG", "g2"), ("g3", "GrG", "g4")],
+        "source string, rel_type string, target string")
+    got = {r.id: (r.reach, r.depth) for r in ga.regulation_reach_frame(rels).collect()}
+    assert got == {"g1": (0, 0), "g2": (2, 2), "g3": (2, 1)}
