@@ -1,8 +1,9 @@
 import pytest
 
-from medgraph.operators.graph import build_graph, relationships
+from medgraph.operators.graph import relationships, stored_edges
 from medgraph.plans import graph_stats as gs
 from medgraph.plans import quality_queries as qq
+from medgraph.sources import tables
 from tests import graphs
 from tests.oracle import assert_matches_sql
 
@@ -39,7 +40,7 @@ def test_matches_sql_on_odd_rows(spark, data_root, job, sql):
 def test_small_graph_load_counts(spark):
     nodes, edges = graphs.node_rows(spark), graphs.edge_rows(spark)
     assert qq.store_nodes_frame(nodes).count() == 16
-    assert qq.store_edges_frame(edges).count() if hasattr(qq, "store_edges_frame") else True
+    assert stored_edges(edges).count() == 28
     rels = relationships(nodes, edges)
     assert rels.count() == 23
     # Gr>G and GrG on one pair are one relationship.
@@ -56,8 +57,7 @@ def test_first_line_wins(spark):
 
 
 def test_degree_laws(spark, sf01):
-    rels = relationships(*[__import__("medgraph.sources.tables", fromlist=["x"]).read_table(spark, sf01, t)
-                           for t in ("node_rows", "edge_rows")])
+    rels = relationships(tables.node_rows(spark, sf01), tables.edge_rows(spark, sf01))
     per_type = {r.rel_type: r["count"] for r in rels.groupBy("rel_type").count().collect()}
     sums = {}
     for r in gs.metaedge_degree_histogram_frame(rels).collect():
