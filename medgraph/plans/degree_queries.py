@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from medgraph.operators.degrees import distinct_degree, histogram, line_up, top_k
+from medgraph.operators.degrees import distinct_degree, histogram, top_k
 from medgraph.sources import tables
 
 REGULATES = ("CuG", "CdG")
@@ -45,10 +45,23 @@ def degree_histogram_frame(edge_rows: DataFrame) -> DataFrame:
 
 
 def compound_degrees_frame(edge_rows: DataFrame) -> DataFrame:
-    """Gene and disease counts lined up by source; an absent count is null."""
-    lined = line_up(genes_per_compound_frame(edge_rows),
-                    diseases_per_compound_frame(edge_rows), "source")
-    return lined.select("source", "gene", "disease")
+    """Gene and disease counts lined up by source; an absent count is null.
+
+    One scan serves both counts: distinct targets are counted per (source,
+    measure) and the two measures are then folded into columns. Null sources
+    are keyed by their measure as well, so the null group of the gene count
+    and that of the disease count stay two rows, as a join on source would
+    keep them.
+    """
+    measure = F.when(F.col("metaedge").isin(list(REGULATES)), "gene").otherwise("disease")
+    per_measure = (edge_rows.where(F.col("metaedge").isin(list(REGULATES + TREATS_OR_PALLIATES)))
+                   .select("source", "target", measure.alias("measure"))
+                   .groupBy("source", "measure").agg(F.count_distinct("target").alias("n")))
+    null_part = F.when(F.col("source").isNull(), F.col("measure")).alias("null_part")
+    return (per_measure.groupBy("source", null_part).agg(
+        F.max(F.when(F.col("measure") == "gene", F.col("n"))).alias("gene"),
+        F.max(F.when(F.col("measure") == "disease", F.col("n"))).alias("disease"))
+        .select("source", "gene", "disease"))
 
 
 def top_compounds_frame(edge_rows: DataFrame, k: int = TOP_K) -> DataFrame:
