@@ -5,10 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A run of characters with the Unicode Cased property (lowercase, uppercase or
-# titlecase letters), or a run of characters without it.
+# Characters with the Unicode Cased property: lowercase, uppercase or
+# titlecase letters.
 _CASED = r"\p{IsLowercase}\p{IsUppercase}\p{IsTitlecase}"
-CASE_RUNS = rf"[{_CASED}]+|[^{_CASED}]+"
 
 
 def normalize_edge_type(metaedge: Column | str) -> Column:
@@ -22,14 +21,18 @@ def title_case(text: Column | str) -> Column:
     Every cased character that starts the text or follows an uncased character
     takes its full titlecase mapping; every other cased character its full
     lowercase mapping; uncased characters stay. So 'A1BG' becomes 'A1Bg' and
-    "crohn's disease" becomes "Crohn'S Disease" - unlike ``initcap``, which only
-    restarts after white space. The text is split into runs of cased and
-    uncased characters and ``initcap`` is applied to each run. Null stays null.
+    "crohn's disease" becomes "Crohn'S Disease" - unlike plain ``initcap``,
+    which only restarts after white space.
+
+    Built from three generated-code expressions: a space is inserted after
+    every uncased character, so that ``initcap`` starts a word exactly where a
+    cased run starts, and then exactly those inserted spaces are removed (each
+    uncased character is followed by its own inserted space, so the
+    left-to-right removal always pairs them up). Null stays null.
     """
     col = F.col(text) if isinstance(text, str) else text
-    runs = F.regexp_extract_all(col, F.lit(CASE_RUNS), 0)
-    return F.when(col.isNull(), None).otherwise(
-        F.array_join(F.transform(runs, lambda run: F.initcap(run)), ""))
+    spaced = F.regexp_replace(col, f"([^{_CASED}])", "$1 ")
+    return F.regexp_replace(F.initcap(spaced), f"([^{_CASED}]) ", "$1")
 
 
 def title_case_list(values: Column | str) -> Column:

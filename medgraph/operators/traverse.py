@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from medgraph.functions.text import name_or_unknown, title_case
 from medgraph.operators.graph import Graph
 
 DISEASE, COMPOUND, GENE, ANATOMY = "Disease", "Compound", "Gene", "Anatomy"
@@ -46,17 +47,12 @@ def _restrict(rels: DataFrame, column: str, diseases: DataFrame | None) -> DataF
     return rels.join(diseases.withColumnRenamed("disease_id", column), column, "left_semi")
 
 
-def profile_lists(graph: Graph, diseases: DataFrame | None = None) -> DataFrame:
-    """Per disease with at least one named neighbour: sorted distinct names of
-    compounds that treat it (ctd), that palliate it (cpd), genes it associates
-    with (DaG) and anatomies it localizes to (DlA). Neighbours of another kind
-    are ignored; null names are skipped.
-
-    The four neighbour sets are gathered in one pass and one aggregation keyed
-    by disease, instead of four joins that multiply one another. Each
-    (disease, type, name) is de-duplicated first, on a key that spreads even a
-    hub disease over many tasks.
-    """
+def named_neighbours(graph: Graph, diseases: DataFrame | None = None) -> DataFrame:
+    """Distinct (disease_id, rel_type, name) of named neighbours: compounds
+    that treat (CtD) or palliate (CpD) the disease, genes it is associated with
+    (DaG) and anatomies it localizes to (DlA). Neighbours of another kind are
+    ignored; null names are skipped. De-duplicating on this key spreads even a
+    hub disease over many tasks."""
     incoming = _restrict(graph.rels(*DRUG_TYPES), "target", diseases).where(
         F.col("source_kind") == COMPOUND).select(
         F.col("target").alias("disease_id"), "rel_type", F.col("source").alias("nbr"))
@@ -65,17 +61,59 @@ def profile_lists(graph: Graph, diseases: DataFrame | None = None) -> DataFrame:
         | ((F.col("rel_type") == "DlA") & (F.col("target_kind") == ANATOMY))).select(
         F.col("source").alias("disease_id"), "rel_type", F.col("target").alias("nbr"))
     names = graph.nodes.select(F.col("id").alias("nbr"), "name").where(F.col("name").isNotNull())
-    named = (incoming.unionByName(outgoing).join(names, "nbr")
-             .select("disease_id", "rel_type", "name").distinct())
+    return (incoming.unionByName(outgoing).join(names, "nbr")
+            .select("disease_id", "rel_type", "name").distinct())
 
+
+def profile_lists(graph: Graph, diseases: DataFrame | None = None) -> DataFrame:
+    """Per disease with at least one named neighbour: the sorted distinct names
+    of each neighbour type (ctd, cpd, genes, anatomies), gathered in one
+    aggregation keyed by disease instead of four joins that multiply one
+    another."""
     def names_of(rel_type: str) -> F.Column:
         return F.array_sort(F.collect_list(F.when(F.col("rel_type") == rel_type, F.col("name"))))
 
-    return named.groupBy("disease_id").agg(
+    return named_neighbours(graph, diseases).groupBy("disease_id").agg(
         names_of("CtD").alias("ctd"), names_of("CpD").alias("cpd"),
         names_of("DaG").alias("genes"), names_of("DlA").alias("anatomies"))
 
 
+def report_lists(graph: Graph, diseases: DataFrame | None = None) -> DataFrame:
+    """Per disease with named neighbours: arrays of title-cased drug, gene and
+    anatomy names, each sorted. Names are title-cased row by row before they
+    are gathered, so the work runs in generated code across all tasks rather
+    than element by element after the aggregation."""
+    titled = named_neighbours(graph, diseases).select(
+        "disease_id", "rel_type", title_case("name").alias("title"))
+
+    def titles_of(*rel_types: str) -> F.Column:
+        return F.array_sort(F.collect_list(
+            F.when(F.col("rel_type").isin(*rel_types), F.col("title"))))
+
+    return titled.groupBy("disease_id").agg(
+        titles_of(*DRUG_TYPES).alias("drugs"), titles_of("DaG").alias("genes"),
+        titles_of("DlA").alias("anatomies"))
+
+
+def reports(graph: Graph, diseases: DataFrame | None = None) -> DataFrame:
+    """disease_id and the profile as text: title-cased name ('Unknown' when
+    missing or empty) and comma-separated, sorted title-cased lists ('None'
+    when empty)."""
+    base = graph.of_kind(DISEASE).select(F.col("id").alias("disease_id"),
+                                         F.col("name").alias("disease_name"))
+    if diseases is not None:
+        base = base.join(diseases, "disease_id", "left_semi")
+
+    def text(col: str) -> F.Column:
+        arr = F.col(col)
+        return F.when(F.coalesce(F.size(arr), F.lit(0)) > 0,
+                      F.array_join(arr, ", ")).otherwise(F.lit("None")).alias(col)
+
+    return base.join(report_lists(graph, diseases), "disease_id", "left").select(
+        "disease_id", name_or_unknown("disease_name").alias("disease_name"),
+        text("drugs"), text("genes"), text("anatomies"))
+
+
 def profiles(graph: Graph, diseases: DataFrame | None = None) -> DataFrame:
     """disease_id, disease_name, drugs, genes, anatomies for stored diseases.
 

@@ -135,7 +135,8 @@ def disease_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def disease_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The requested profiles as the title-cased text users read."""
-    return report_frame(disease_profile(spark, tables_dir))
+    graph = _graph(spark, tables_dir, PROFILE_TYPES)
+    return traverse.reports(graph, _requested(spark, tables_dir, graph, "profile"))
 
 
 def all_disease_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
