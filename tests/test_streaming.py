@@ -30,6 +30,12 @@ def test_final_result_matches_sql(spark, sf01, job, sql):
     assert_matches_sql(job(spark, sf01), sf01, sql)
 
 
+@pytest.mark.parametrize("job,sql", SQL_JOBS, ids=[j.__name__ for j, _ in SQL_JOBS])
+def test_final_result_matches_sql_on_odd_rows(spark, data_root, job, sql):
+    odd = f"{data_root}/odd"
+    assert_matches_sql(job(spark, odd), odd, sql)
+
+
 def _split_in_arrival_order(src: str, dest: str, parts: int = 5):
     """Write the table as ``parts`` files of consecutive line ids, oldest first."""
     os.makedirs(dest, exist_ok=True)
