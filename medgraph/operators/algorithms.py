@@ -13,7 +13,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from medgraph.session import materialize
+from medgraph.session import fresh_dir, materialize, remove_dir
 
 MAX_ROUNDS = 100
 
@@ -34,31 +34,59 @@ def undirected_links(rels: DataFrame, rel_types: Iterable[str] | None = None) ->
 
 # ------------------------------------------------------------ components
 
-def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
-    """(id, component): the smallest id by code point of each node's component.
-
-    Minimum-label propagation with pointer jumping: each round a node takes
-    the smallest label among itself and its neighbours, then the label of its
-    label. Labels only shrink and always name a member of the component; the
-    round count grows with the logarithm of the component diameter rather than
-    with the diameter itself.
+def star_components(links: DataFrame) -> DataFrame:
+    """(node, root): the smallest node of the component of every node that has
+    a link in ``links`` (a, b). Links may repeat, point either way or loop;
+    nodes may be of any ordered type.
+
+    Alternates two steps until nothing changes. Large star: each node hands its
+    larger neighbours to the smallest node it knows. Small star: it hands its
+    smaller neighbours, and itself, to the smallest of them. Both keep the
+    components and never add links, and long chains fold up in a number of
+    rounds that grows with the logarithm of the component size. The joins are
+    plain equi-joins, so adaptive execution splits the partition of a root with
+    very many members. Only the newest round's table is kept.
     """
-    labels = _checkpoint(nodes.select("id", F.col("id").alias("label")))
-    for _ in range(MAX_ROUNDS):
-        from_links = (links.join(labels.withColumnRenamed("id", "b"), "b")
-                      .groupBy(F.col("a").alias("id")).agg(F.min("label").alias("nbr")))
-        step = (labels.join(from_links, "id", "left")
-                .select("id", F.least("label", F.coalesce("nbr", "label")).alias("label")))
-        jumped = (step.join(step.select(F.col("id").alias("label"), F.col("label").alias("hop")),
-                            "label", "left")
-                  .select("id", F.least("label", F.coalesce("hop", "label")).alias("label")))
-        jumped = _checkpoint(jumped)
-        changed = (jumped.join(labels.withColumnRenamed("label", "old"), "id")
-                   .where(F.col("label") != F.col("old")).limit(1).count())
-        labels = jumped
-        if changed == 0:
+    spark = links.sparkSession
+
+    def save(frame: DataFrame) -> tuple[DataFrame, str, tuple]:
+        path = fresh_dir(spark, "links")
+        frame.write.parquet(path)
+        saved = spark.read.parquet(path)
+        state = saved.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)")))
+        return saved, path, tuple(state.first())
+
+    current, path, state = save(
+        links.where(F.col("a") != F.col("b"))
+        .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
+    while state[0]:
+        both = current.select(F.explode(F.array(
+            F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b"))))
+            .alias("link")).select("link.*")
+        lowest = both.groupBy("a").agg(F.min("b").alias("low"))
+        large = (both.join(lowest, "a").where(F.col("b") > F.col("a"))
+                 .select(F.col("b").alias("a"), F.least("a", "low").alias("b")))
+        lowest = large.groupBy("a").agg(F.min("b").alias("low"))
+        small = (large.join(lowest, "a")
+                 .select("low", F.explode(F.array("a", "b")).alias("a"))
+                 .where(F.col("a") != F.col("low")).select("a", F.col("low").alias("b")).distinct())
+        new, new_path, new_state = save(small)
+        remove_dir(spark, path)
+        done = new_state == state
+        current, path, state = new, new_path, new_state
+        if done:
             break
-    return labels.select("id", F.col("label").alias("component"))
+    return (current.select(F.col("a").alias("node"), F.col("b").alias("root"))
+            .unionByName(current.select(F.col("b").alias("node"), F.col("b").alias("root")))
+            .distinct())
+
+
+def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
+    """(id, component): the smallest id by code point of each node's component.
+    Nodes without a link are their own component."""
+    roots = star_components(links.select("a", "b"))
+    return (nodes.select("id").join(roots.withColumnRenamed("node", "id"), "id", "left")
+            .select("id", F.coalesce("root", "id").alias("component")))
 
 
 # -------------------------------------------------------------- PageRank

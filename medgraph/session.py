@@ -57,9 +57,24 @@ def work_dir(spark: SparkSession) -> str:
     return base.rstrip("/")
 
 
+_MADE: set[str] = set()
+
+
 def fresh_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unused folder below the work folder for one run of one job."""
-    return f"{work_dir(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
+    path = f"{work_dir(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
+    _MADE.add(path)
+    return path
+
+
+def remove_dir(spark: SparkSession, path: str) -> None:
+    """Delete a folder that ``fresh_dir`` named in this process and that no
+    DataFrame reads any more. Any other path is refused."""
+    if path not in _MADE:
+        raise ValueError(f"{path} was not made by this run")
+    _MADE.discard(path)
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark._jsc.hadoopConfiguration()).delete(target, True)
 
 
 def materialize(df, purpose: str = "stage"):
