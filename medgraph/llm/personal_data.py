@@ -12,6 +12,8 @@ proposals decides which are added. Everything runs as column expressions.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorAssembler
@@ -40,7 +42,7 @@ _OCTET = "0*+(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{0,2})"
 
 HANDLES = (r"(?<![\p{L}0-9._%+-])[\p{L}0-9._%+-]{1,64}+\x20?(?:@|[\[(](?:at|AT)[\])])\x20?"
            r"[\p{L}0-9-]++(?:\x20?(?:\.|[\[(](?:dot|DOT)[\])])\x20?[\p{L}0-9-]++)++")
-NUMBERS = r"\(?[0-9](?:[\x20()./-]{0,3}[0-9]){6,}+"
+NUMBERS = r"(?<![\p{L}0-9@.-])\(?[0-9](?:[\x20()./-]{0,3}[0-9]){6,}+"
 HINTS = r"(?i)mail|phone|tel|call|fax|contact|card|visa|addr|host"
 FEATURES = ("length", "digits", "letters", "blanks", "groups", "dots", "brackets", "handle",
             "joined_before", "joined_after", "hint")
@@ -67,17 +69,19 @@ def _tagged(spans: Column, kind: Column | str) -> Column:
 def checked_spans(text: Column) -> Column:
     """Array of (start, kind number, end) of the personal data in its usual form."""
     def of(kind: str) -> Column:
+        # Texts without the mark that a kind needs aren't searched for it.
         marks = {"email": "@", "phone": "+"}
-        found = F.filter(find_spans(text, PATTERNS[kind]), lambda s: _valid(kind, s["match"]))
-        found = _tagged(found, kind)
-        return (F.when(F.contains(text, F.lit(marks[kind])), found)
-                .otherwise(F.array().cast("array<struct<start:bigint,kind:int,end:bigint>>"))
-                if kind in marks else found)
+        body = F.when(F.contains(text, F.lit(marks[kind])), text) if kind in marks else text
+        return _tagged(F.filter(find_spans(body, PATTERNS[kind]),
+                                lambda s: _valid(kind, s["match"])), kind)
+
     return F.array_sort(F.concat(*map(of, KINDS)))
 
 
 def _features(span: Column) -> list[Column]:
-    match = span["match"]
+    # Written-out signs count like the signs themselves.
+    match = F.regexp_replace(span["match"], r"\x20?[\[(](?i:at)[\])]\x20?", "@")
+    match = F.regexp_replace(match, r"\x20?[\[(](?i:dot)[\])]\x20?", ".")
 
     def count(pattern: str) -> Column:
         return F.length(F.regexp_replace(match, f"[^{pattern}]", ""))
@@ -85,15 +89,19 @@ def _features(span: Column) -> list[Column]:
     joined = r"[\p{L}0-9]"
     values = (F.length(match), count("0-9"), count(r"\p{L}"), count(r"\x20"),
               F.size(F.split(match, "[^0-9]+[0-9]", -1)), count("."), count("()"),
-              match.rlike(r"@|[\[(](?i:at)[\])]").cast("int"),
+              F.contains(match, F.lit("@")).cast("int"),
               span["before"].rlike(joined + "$").cast("int"),
               span["after"].rlike("^" + joined).cast("int"),
               span["before"].rlike(HINTS).cast("int"))
     return [v.cast("double") for v in values]
 
 
-def _overlaps(spans: Column, start: Column, end: Column) -> Column:
-    return F.exists(spans, lambda s: (s["start"] < end) & (s["end"] > start))
+def _holds_checked(match: Column) -> Column:
+    """Whether a proposed span holds personal data in its usual form."""
+    def holds(kind: str) -> Column:
+        return F.exists(F.regexp_extract_all(match, F.lit(PATTERNS[kind]), F.lit(0)),
+                        lambda m: _valid(kind, m))
+    return reduce(or_, map(holds, KINDS))
 
 
 @dataclass(frozen=True)
@@ -119,14 +127,15 @@ def fit(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", train_docs:
     body = F.coalesce(F.col("text"), F.lit(""))
     sample = sample_rows(docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")),
                          "doc_id", train_docs)
-    proposed = (sample.select("doc_id", checked_spans(body).alias("known"),
-                              F.explode(F.concat(find_spans(body, HANDLES, CONTEXT),
-                                                 find_spans(body, NUMBERS, CONTEXT))).alias("span"))
-                .select("doc_id", "known", "span", F.array(*_features(F.col("span"))).alias("f")))
-    rows = materialize(proposed.select(
-        *(F.col("f")[i].alias(name) for i, name in enumerate(FEATURES)),
-        _overlaps(F.col("known"), F.col("span.start"), F.col("span.end")).cast("double").alias("label"),
-        (F.pmod(F.xxhash64("doc_id", "span"), 2) == 0).alias("train")).repartition(4), "proposals")
+    # Features and labels are made inside the row, before it is taken apart.
+    spans = F.transform(F.concat(find_spans(body, HANDLES, CONTEXT), find_spans(body, NUMBERS, CONTEXT)),
+                        lambda s: F.struct(F.array(*_features(s)).alias("f"), s["start"].alias("start"),
+                                           _holds_checked(s["match"]).cast("double").alias("label")))
+    rows = materialize(
+        sample.select("doc_id", spans.alias("spans")).select("doc_id", F.explode("spans").alias("s"))
+        .select(*(F.col("s.f")[i].alias(name) for i, name in enumerate(FEATURES)), "s.label",
+                (F.pmod(F.xxhash64("doc_id", "s.start"), 2) == 0).alias("train")).repartition(4),
+        "proposals")
     sides = {(r["train"], r["label"]) for r in rows.select("train", "label").distinct().collect()}
     if len(sides) < 4:
         return SpanModel(None, float("inf"))
@@ -139,17 +148,16 @@ def fit(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", train_docs:
         [(r["score"], r["label"]) for r in scored for _ in range(r["count"])], precision))
 
 
-def added_spans(text: Column, known: Column, model: SpanModel) -> Column:
-    """Array of (start, kind number, end) of the accepted proposals that touch no
-    span of ``known``; a number inside an accepted address isn't listed again."""
-    def accepted(pattern: str, taken: Column, kind) -> Column:
-        found = F.filter(find_spans(text, pattern, CONTEXT), lambda s: (
-            ~_overlaps(taken, s["start"], s["end"]) & model.accepts(s)))
+def added_spans(text: Column, model: SpanModel) -> Column:
+    """Array of (start, kind number, end) of the accepted proposals that hold no
+    personal data in its usual form."""
+    def accepted(pattern: str, kind) -> Column:
+        found = F.filter(find_spans(text, pattern, CONTEXT),
+                         lambda s: ~_holds_checked(s["match"]) & model.accepts(s))
         return F.transform(found, lambda s: F.struct(
             s["start"].alias("start"), kind(s["match"]).alias("kind"), s["end"].alias("end")))
 
-    return let(accepted(HANDLES, known, lambda m: F.lit(0)), lambda handles: F.concat(
-        handles, accepted(NUMBERS, F.concat(known, handles), _number_kind)))
+    return F.concat(accepted(HANDLES, lambda m: F.lit(0)), accepted(NUMBERS, _number_kind))
 
 
 def _number_kind(match: Column) -> Column:
@@ -169,31 +177,36 @@ def document_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = read_documents(spark, tables_dir, "doc_id", "text")
     model = fit(docs)
     body = F.coalesce(F.col("text"), F.lit(""))
-    found = docs.select("doc_id", let(checked_spans(body), lambda known: F.struct(
-        known.alias("known"), added_spans(body, known, model).alias("added"))).alias("found"))
-    counts = [F.size(F.filter("found.known", lambda s, k=k: s["kind"] == k)).cast("long")
-              .alias(f"n_{kind}") for k, kind in enumerate(KINDS)]
+    found = docs.select("doc_id", F.struct(
+        checked_spans(body).alias("known"), added_spans(body, model).alias("added")).alias("found"))
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("found.known", lambda s: s["kind"] == KINDS.index(kind))).cast("long")
+
     return found.select(
-        "doc_id", *counts, F.sha2(_listed(F.col("found.known")).cast("binary"), 256).alias("base_sha256"),
+        "doc_id", *(count(kind).alias(f"n_{kind}") for kind in KINDS),
+        F.sha2(_listed(F.col("found.known")).cast("binary"), 256).alias("base_sha256"),
         _listed(F.concat("found.known", "found.added")).alias("spans"),
         F.size("found.added").cast("long").alias("n_added"))
 
 
-def redact(text: Column, model: SpanModel) -> Column:
-    """The text with personal data replaced by ``[EMAIL]``, ``[IP]``, ``[CARD]`` or
-    ``[PHONE]``; a null text stays null."""
-    for kind in ("email", "ip", "phone", "card"):
-        text = replace_matches(text, PATTERNS[kind], 0, lambda s, kind=kind: F.when(
-            _valid(kind, s["match"]), f"[{kind.upper()}]").otherwise(s["match"]))
-    text = replace_matches(text, HANDLES, CONTEXT, lambda s: F.when(
-        model.accepts(s), "[EMAIL]").otherwise(s["match"]))
+def redact(docs: DataFrame, model: SpanModel, column: str = "text") -> DataFrame:
+    """The rows with personal data in ``column`` replaced by ``[EMAIL]``, ``[IP]``,
+    ``[CARD]`` or ``[PHONE]``; a null text stays null."""
+    def checked(kind: str):
+        return lambda s: F.when(_valid(kind, s["match"]), f"[{kind.upper()}]").otherwise(s["match"])
+
+    def learned(tag):
+        return lambda s: F.when(model.accepts(s), tag(s["match"])).otherwise(s["match"])
+
     tags = F.array(*(F.lit(f"[{kind.upper()}]") for kind in KINDS))
-    return replace_matches(text, NUMBERS, CONTEXT, lambda s: F.when(
-        model.accepts(s), tags[_number_kind(s["match"])]).otherwise(s["match"]))
+    steps = [(PATTERNS[kind], checked(kind)) for kind in ("email", "ip", "phone", "card")]
+    steps += [(HANDLES, learned(lambda m: tags[0])), (NUMBERS, learned(lambda m: tags[_number_kind(m)]))]
+    for pattern, replacement in steps:
+        docs = docs.withColumn(column, replace_matches(F.col(column), pattern, CONTEXT, replacement))
+    return docs
 
 
 def redact_documents(docs: DataFrame) -> DataFrame:
     """The documents with personal data redacted and ``n_chars`` counted anew."""
-    model = fit(docs)
-    return docs.withColumn("text", redact(F.col("text"), model)).withColumn(
-        "n_chars", F.length("text").cast("long"))
+    return redact(docs, fit(docs)).withColumn("n_chars", F.length("text").cast("long"))

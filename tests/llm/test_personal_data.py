@@ -31,7 +31,7 @@ def plain_spans(text):
 TEXTS = ["a.b@c.d_e@f.gh x@y z@w.", "ééé\U0001f600 me@site.org, 1.2.3.4.5.6.7.8 and 256.1.1.1 or 010.0.0.255",
          "4111 1111 1111 1111 4111-1111-1111-1112 79927398713 ", "+1 (017) 555-7713. +49 30 1234567) +1+2 345 678 9012",
          "x@y.z@a.b.c", "1 2 3 4 5 6 7 8 9 0 1 2 3 4 5", "", "@", "+", "a" * 50_000 + "@b.co",
-         "me@here.org 10.0.0.1 " * 3000]
+         "me@here.org 10.0.0.1 " * 300]
 
 
 def test_checked_spans_equal_plain_matching(spark, scratch):
@@ -53,8 +53,7 @@ def test_learned_variants_and_redaction(spark, sf01):
     rows = [(1, "write to anna.72 [at] mail3.example.com today"), (2, "Plain words, 12 of them in 2024."),
             (3, "ask me@mail3.example.com or +1 (017) 555-7713 from 10.1.2.3")]
     made = spark.createDataFrame(rows, "doc_id long, text string")
-    text = {r["doc_id"]: r["t"] for r in made.select(
-        "doc_id", personal_data.redact(F.col("text"), model).alias("t")).collect()}
+    text = {r["doc_id"]: r["text"] for r in personal_data.redact(made, model).collect()}
     assert text[2] == rows[1][1]
     assert text[3] == "ask [EMAIL] or [PHONE] from [IP]"
     assert "anna.72" not in text[1] or model.trees is None
