@@ -133,8 +133,8 @@ def pagerank(nodes: DataFrame, arcs: DataFrame, damping: float = 0.85,
         ranks = new.drop("old")
         dangling = stats["dangling"] or 0.0
         if stats["delta"] < tolerance:
-            break
-    return ranks.select("id", "score")
+            return ranks.select("id", "score")
+    raise RuntimeError(f"scores still change by more than {tolerance:g} after {max_rounds} rounds")
 
 
 # ------------------------------------------------------------ reachability
@@ -250,6 +250,7 @@ def label_propagation(nodes: DataFrame, links: DataFrame, rounds: int = 20) -> D
     common among its neighbours (ties to the smallest label). Nodes update in
     two alternating halves, which stops the two-colour oscillation of fully
     synchronous updates. Isolated nodes keep their own label."""
+    links = _checkpoint(links)
     labels = _checkpoint(nodes.select("id", F.col("id").alias("label"),
                                       (F.abs(F.xxhash64("id")) % 2).alias("half")))
     for r in range(rounds):

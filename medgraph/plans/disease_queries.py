@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from medgraph.functions.text import name_or_unknown, strip_lower, title_case_list
 from medgraph.operators import traverse
-from medgraph.operators.graph import Graph, build_graph
+from medgraph.operators.graph import Graph, build_graph, stored_nodes
 from medgraph.plans.graph_sql import GRAPH_CTES
 from medgraph.sources import tables
 
@@ -179,9 +179,30 @@ def request_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
     return request_lookup_frame(tables.disease_requests(spark, tables_dir), nodes)
 
 
+def _neighbours(spark: SparkSession, tables_dir: str, asked: DataFrame, kind: str) -> DataFrame:
+    """Neighbours of the asked (disease_id) ids that are stored nodes of a kind.
+    Only the edge lines that touch one of them are built into relationships."""
+    node_rows, edge_rows = (tables.node_rows(spark, tables_dir), tables.edge_rows(spark, tables_dir))
+    stored = stored_nodes(node_rows, ("kind",)).where(F.col("kind") == kind)
+    asked = asked.select("disease_id").distinct().join(
+        stored.select(F.col("id").alias("disease_id")), "disease_id", "left_semi")
+    touching = edge_rows.join(asked.withColumnRenamed("disease_id", "source"), "source",
+                              "left_semi").unionByName(
+        edge_rows.join(asked.withColumnRenamed("disease_id", "target"), "target", "left_semi"))
+    return neighbours_frame(build_graph(node_rows, touching), asked)
+
+
 def disease_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
-    graph = _graph(spark, tables_dir)
-    return neighbours_frame(graph, _requested(spark, tables_dir, graph, None))
+    """Every one-step neighbour of each requested disease."""
+    return _neighbours(spark, tables_dir, tables.disease_requests(spark, tables_dir), "Disease")
+
+
+def compound_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every one-step neighbour of each requested compound: what it binds, regulates,
+    treats, causes and resembles."""
+    asked = tables.compound_requests(spark, tables_dir).select(F.col("compound_id").alias("disease_id"))
+    return _neighbours(spark, tables_dir, asked, "Compound").withColumnRenamed(
+        "disease_id", "compound_id")
 
 
 # ------------------------------------------------------------------- SQL
@@ -325,3 +346,6 @@ SELECT r.target, r.rel_type, 'in', r.source, s.kind, s.name
 FROM rels AS r JOIN nodes AS s ON s.id = r.source
 WHERE r.target IN (SELECT disease_id FROM asked)
 """
+
+COMPOUND_NEIGHBOURS_SQL = (DISEASE_NEIGHBOURS_SQL.replace("disease_requests", "compound_requests")
+                           .replace("disease_id", "compound_id").replace("'Disease'", "'Compound'"))

@@ -10,6 +10,8 @@ A tables folder holds one Parquet dataset per table, named ``<table>.parquet``:
   target_kind, directed).
 * ``disease_requests`` - diseases users asked about (request_id, disease_id,
   ask, requested_at).
+* ``compound_requests`` - compounds users asked about (request_id, compound_id,
+  requested_at).
 * ``tsv_lines`` - raw lines of delivered tab-separated files (file, line_no,
   line).
 
@@ -20,7 +22,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-TABLES = ("node_rows", "edge_rows", "edge_codes", "disease_requests", "tsv_lines")
+TABLES = ("node_rows", "edge_rows", "edge_codes", "disease_requests",
+          "compound_requests", "tsv_lines")
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -47,5 +50,9 @@ def disease_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "disease_requests")
 
 
+def compound_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "compound_requests")
+
+
 def tsv_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "tsv_lines")

@@ -131,3 +131,14 @@ def test_reach_of_self_loop_and_cycle(spark):
         "source string, rel_type string, target string")
     got = {r.id: (r.reach, r.depth) for r in ga.regulation_reach_frame(rels).collect()}
     assert got == {"g1": (0, 0), "g2": (2, 2), "g3": (2, 1)}
+
+
+def test_long_chain_is_one_component_in_few_rounds(spark, monkeypatch):
+    order = [0, *range(2, 400), 1, *range(400, 800)]
+    links = spark.createDataFrame(list(zip(order, order[1:])), "a long, b long")
+    rounds = []
+    fresh = alg.fresh_dir
+    monkeypatch.setattr(alg, "fresh_dir", lambda *a: rounds.append(a) or fresh(*a))
+    roots = alg.star_components(links).collect()
+    assert len(roots) == 800 and {r["root"] for r in roots} == {0}
+    assert len(rounds) <= 16
