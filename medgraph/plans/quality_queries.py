@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 from medgraph.functions.text import normalize_edge_type, title_case
 from medgraph.operators.graph import (TRIPLE, accepted_edge_lines, accepted_node_lines,
                                       build_graph, stored_edges, stored_nodes)
+from medgraph.operators.store import GraphStore
 from medgraph.plans.graph_sql import GRAPH_CTES
+from medgraph.session import fresh_dir
 from medgraph.sources import tables
 
 LATE_AFTER = "7 days"
@@ -118,11 +120,17 @@ def late_edge_lines_frame(edge_rows: DataFrame) -> DataFrame:
 # ------------------------------------------------------------------ jobs
 
 def store_nodes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return store_nodes_frame(tables.node_rows(spark, tables_dir))
+    """The node table of a new store, partitioned by kind, after loading all node lines."""
+    store = GraphStore(spark, fresh_dir(spark, "node-store"))
+    store.load(tables.node_rows(spark, tables_dir), tables.edge_rows(spark, tables_dir).where("false"))
+    return store.nodes().select("id", *STORED_NODE_COLUMNS)
 
 
 def store_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return stored_edges(tables.edge_rows(spark, tables_dir))
+    """The edge table of a new store, partitioned by code, after loading all edge lines."""
+    store = GraphStore(spark, fresh_dir(spark, "edge-store"))
+    store.load(tables.node_rows(spark, tables_dir).where("false"), tables.edge_rows(spark, tables_dir))
+    return store.edges().select(*TRIPLE)
 
 
 def dangling_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
