@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from medgraph.session import fresh_dir, materialize, remove_dir
 
 MAX_ROUNDS = 100
+SETS_PER_BLOCK = 1000
 
 
 def _checkpoint(df: DataFrame) -> DataFrame:
@@ -213,29 +214,22 @@ def overlapping_pairs(members: DataFrame, min_shared: int) -> DataFrame:
     """(a, b, shared, jaccard) for pairs of sets sharing at least ``min_shared``
     elements, a < b by code point. ``members`` holds distinct (set, element).
 
-    Exact, without pairing every two sets that share a frequent element:
-    elements are ordered from rarest to most frequent and only each set's
-    prefix - all but its ``min_shared - 1`` most frequent elements - proposes
-    candidate pairs. Two sets sharing ``min_shared`` elements always share a
-    prefix element, so no pair is missed, while the most frequent (hub)
-    elements, which sit in nearly every set's suffix, propose nothing.
-    Candidates are then verified by counting their shared elements exactly.
+    Counts the elements that two sets share in one self-join. An element of very
+    many sets is split into blocks, and every two blocks meet in a join key of
+    their own, so that no single task has to pair all of its sets.
     """
-    from pyspark.sql.window import Window
-
-    freq = members.groupBy("element").agg(F.count(F.lit(1)).alias("freq"))
-    ranked = members.join(freq, "element").withColumn(
-        "from_end", F.row_number().over(Window.partitionBy("set").orderBy(
-            F.col("freq").desc(), F.col("element").desc())))
-    sizes = members.groupBy("set").agg(F.count(F.lit(1)).alias("size"))
-    prefix = ranked.where(F.col("from_end") >= min_shared).select("set", "element")
-    candidates = (prefix.withColumnRenamed("set", "a")
-                  .join(prefix.withColumnRenamed("set", "b"), "element")
-                  .where(F.col("a") < F.col("b")).select("a", "b").distinct())
-    shared = (candidates.join(members.withColumnRenamed("set", "a"), "a")
-              .join(members.withColumnRenamed("set", "b"), ["b", "element"])
+    blocks = members.groupBy("element").agg(
+        F.ceil(F.count(F.lit(1)) / SETS_PER_BLOCK).cast("int").alias("blocks"))
+    dealt = members.join(blocks, "element").select(
+        "set", "element", F.pmod(F.xxhash64("set"), F.col("blocks")).cast("int").alias("own"),
+        F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
+    left = dealt.select(F.col("set").alias("a"), "element", "own", "other")
+    right = dealt.select(F.col("set").alias("b"), "element", F.col("other").alias("own"),
+                         F.col("own").alias("other"))
+    shared = (left.join(right, ["element", "own", "other"]).where(F.col("a") < F.col("b"))
               .groupBy("a", "b").agg(F.count(F.lit(1)).alias("shared"))
               .where(F.col("shared") >= min_shared))
+    sizes = members.groupBy("set").agg(F.count(F.lit(1)).alias("size"))
     return (shared.join(sizes.select(F.col("set").alias("a"), F.col("size").alias("size_a")), "a")
             .join(sizes.select(F.col("set").alias("b"), F.col("size").alias("size_b")), "b")
             .select("a", "b", "shared",

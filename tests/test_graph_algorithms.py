@@ -108,7 +108,10 @@ def test_gene_communities_cover_every_gene(spark, folder):
     assert all(sizes[r.community] == r.community_size for r in rows)
 
 
-def test_overlap_pairs_match_brute_force(spark):
+@pytest.mark.parametrize("sets_per_block", [1000, 4])
+def test_overlap_pairs_match_brute_force(spark, monkeypatch, sets_per_block):
+    # Every set holds element 99, which small blocks split.
+    monkeypatch.setattr(alg, "SETS_PER_BLOCK", sets_per_block)
     import itertools
     import random
     rnd = random.Random(7)
