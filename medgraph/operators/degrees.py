@@ -28,14 +28,6 @@ def histogram(degrees: DataFrame, value: str, alias: str) -> DataFrame:
     return degrees.groupBy(value).agg(F.count(F.lit(1)).alias(alias))
 
 
-def line_up(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
-    """Full outer join on ``key``; a side without the key gives null, not 0.
-
-    Nulls never compare equal, so a null key on each side stays two rows.
-    """
-    return left.join(right, key, "full")
-
-
 def top_k(rows: DataFrame, order: Sequence[Column], k: int) -> DataFrame:
     """The first ``k`` rows in ``order``, planned as a partial top-k per task
     followed by one small merge (TakeOrderedAndProject)."""
