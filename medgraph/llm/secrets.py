@@ -23,7 +23,10 @@ TRAIN_DOCS = 20_000
 TREES = 20
 DICTIONARY_WORDS = 200
 CONTEXT = 24
-CANDIDATES = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_-]{16,}+={0,2}"
+# An equals sign may pad a value or follow a name; a name that is given a value is not
+# a finding, so that it stays in view of the value.
+CANDIDATES = (r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}+"
+              r"(?:={1,2}+(?![\"']?[A-Za-z0-9+/_-])|(?!\x20{0,3}=(?!=)))")
 ASSIGNED = r"(?i)(?:token|secret|passwo?r?d|credential|api.?key|access.?key)\W{0,3}[=:]\W{0,3}$"
 NEIGHBOURS = r"(?i)token|secret|passw|credential|key|auth|bearer"
 FEATURES = ("length", "transitions", "digits", "distinct", "dictionary", "path", "neighbour")
