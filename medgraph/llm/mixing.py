@@ -9,6 +9,8 @@ of a length are taken follows from a seeded hash, so reruns agree.
 
 from __future__ import annotations
 
+from math import gcd
+
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +24,8 @@ MAX_REPEAT = 3
 SEED = 17
 SALTS = 256
 SEARCH_WORDS = 1 << 15
+# The wider search covers so many times the longest document.
+SEARCH_LENGTHS = 4
 
 
 def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS,
@@ -57,24 +61,44 @@ def fit_budget(lengths: list[int], counts: list[int], budget: int) -> list[int]:
     """How many documents of each length to take so that their total comes as
     near below ``budget`` as the search finds.
 
-    Takes each length's proportional part, then the longest that still fit while
-    much is left, and solves the last ``SEARCH_WORDS`` words as a bounded subset
-    sum over bit sets of the totals that can be reached.
+    Searches the last ``SEARCH_WORDS`` words first. If that leaves a gap, more of the
+    budget is searched, up to several times the longest document. A budget within
+    that range is met as nearly as any choice of documents can.
     """
-    total = sum(n * c for n, c in zip(lengths, counts))
-    if budget >= total:
+    if budget >= sum(n * c for n, c in zip(lengths, counts)):
         return list(counts)
-    take = [c * budget // total for c in counts]
+    # No total lies between the multiples of what all lengths have in common.
+    unit = gcd(*lengths)
+    lengths, budget = [n // unit for n in lengths], budget // unit
+    take, gap = _fill(lengths, counts, budget, SEARCH_WORDS, budget)
+    if gap:
+        # Nothing within the wider room is settled before the search.
+        room = max(SEARCH_WORDS, SEARCH_LENGTHS * max(lengths))
+        wide = _fill(lengths, counts, budget, room, max(budget - room, 0))
+        take = min((take, gap), wide, key=lambda found: found[1])[0]
+    return take
+
+
+def _fill(lengths: list[int], counts: list[int], budget: int, room: int,
+          settled: int) -> tuple[list[int], int]:
+    """How many documents of each length to take, and the words then missing.
+
+    Takes each length's proportional part of ``settled`` words, then the longest that still fit while
+    more than ``room`` words are left, and solves the rest as a bounded subset sum
+    over bit sets of the totals that can be reached.
+    """
+    total = sum(n * c for n, c in zip(lengths, counts))
+    take = [c * settled // total for c in counts]
     left = budget - sum(n * t for n, t in zip(lengths, take))
     order = sorted((i for i, n in enumerate(lengths) if n > 0), key=lambda i: -lengths[i])
     for i in order:
-        if left <= SEARCH_WORDS:
+        if left <= room:
             break
-        more = min(counts[i] - take[i], (left - SEARCH_WORDS // 2) // lengths[i])
+        more = min(counts[i] - take[i], (left - room // 2) // lengths[i])
         take[i] += max(more, 0)
         left -= max(more, 0) * lengths[i]
-    if left > SEARCH_WORDS:
-        return take
+    if left > room:
+        return take, left
     mask, reached, steps = (1 << (left + 1)) - 1, 1, []
     for i in order:
         spare, size = min(counts[i] - take[i], left // lengths[i]), 1
@@ -89,11 +113,12 @@ def fit_budget(lengths: list[int], counts: list[int], budget: int) -> list[int]:
         if reached >> left & 1:
             break
     at = reached.bit_length() - 1
+    gap = left - at
     for i, size, before in reversed(steps):
         if not before >> at & 1:
             take[i] += size
             at -= size * lengths[i]
-    return take
+    return take, gap
 
 
 def mix(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, seed: int = SEED) -> DataFrame:
