@@ -12,7 +12,7 @@ from __future__ import annotations
 from math import gcd
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -122,16 +122,18 @@ def _fill(lengths: list[int], counts: list[int], budget: int, room: int,
 
 
 def mix(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, seed: int = SEED) -> DataFrame:
-    """(doc_id, source, size, source_size, target, copies) for every row of ``docs``
-    (doc_id, source, size): how often the mix takes it, at most three times.
+    """(row, doc_id, source, size, source_size, target, copies) for every row of ``docs``
+    (row, doc_id, source, size, digest): how often the mix takes it, at most three
+    times. ``row`` may be null; rows without an id are drawn by their ``digest``.
 
     Documents without words and sources without words are never taken. Rows that
     repeat an id count one by one and may differ in their copies by one. Large
     groups of one source and length are ranked in ``SALTS`` parts.
     """
-    salted = docs.select("doc_id", F.coalesce("source", F.lit("")).alias("source"),
+    salted = docs.select("row", "doc_id", F.coalesce("source", F.lit("")).alias("source"),
                          F.col("source").isNull().alias("unnamed"), "size",
-                         F.xxhash64("doc_id", F.lit(seed)).alias("draw"))
+                         F.when(F.col("doc_id").isNull(), F.xxhash64("digest", F.lit(seed)))
+                         .otherwise(F.xxhash64("doc_id", F.lit(seed))).alias("draw"))
     salted = salted.withColumn("salt", F.pmod("draw", SALTS).cast("int"))
     cell = ["source", "unnamed", "size"]
     parts = materialize(salted.groupBy(*cell, "salt").agg(F.count(F.lit(1)).alias("n")), "lengths")
@@ -159,29 +161,35 @@ def mix(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, seed: int = SEED) -
     quota = (parts.withColumn("before", before).join(planned, cell)
              .select(*cell, "salt", "source_size", "target", "whole",
                      (F.col("picked") - F.col("before")).alias("quota")))
-    rank = F.row_number().over(Window.partitionBy(*cell, "salt").orderBy("draw", "doc_id"))
+    rank = F.row_number().over(Window.partitionBy(*cell, "salt").orderBy("draw", "doc_id", "row"))
     return (salted.withColumn("rank", rank).join(quota, [*cell, "salt"])
-            .select("doc_id", named.alias("source"), "size", "source_size", "target",
+            .select("row", "doc_id", named.alias("source"), "size", "source_size", "target",
                     F.when(F.col("size") == 0, 0).otherwise(
                         F.col("whole") + (F.col("rank") <= F.col("quota")).cast("int")).alias("copies")))
 
 
+def _sized(docs: DataFrame, row: Column) -> DataFrame:
+    """The rows that ``mix`` takes, with their sizes in words."""
+    return materialize(docs.select(
+        row.cast("long").alias("row"), "doc_id", "source", F.size(words(F.col("text"))).cast("long").alias("size"),
+        F.when(F.col("doc_id").isNull(), F.xxhash64("text")).alias("digest")), "sizes")
+
+
 def document_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """(doc_id, size, source_size, target, taken) for every document; sizes are in words."""
     docs = read_documents(spark, tables_dir, "doc_id", "source", "text")
-    sized = materialize(docs.select("doc_id", "source", F.size(words(F.col("text"))).cast("long")
-                                    .alias("size")), "sizes")
-    return mix(sized).select("doc_id", "size", "source_size", "target",
-                             (F.col("copies") * F.col("size")).cast("long").alias("taken"))
+    return mix(_sized(docs, F.lit(None))).select(
+        "doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).cast("long").alias("taken"))
 
 
 def mix_documents(docs: DataFrame) -> DataFrame:
-    """The documents of the mix, each as many times as it is taken."""
-    sized = materialize(docs.select("doc_id", "source", F.size(words(F.col("text"))).cast("long")
-                                    .alias("size")), "sizes")
-    copies = free_name(docs, "copies")
-    taken = (mix(sized).where("copies > 0").groupBy("doc_id")
-             .agg(F.max("copies").alias(copies)))
-    return (docs.join(taken, "doc_id")
+    """The documents of the mix, each as many times as it is taken. Rows without an id
+    and rows that repeat one count one by one."""
+    row, copies = free_name(docs, "row"), free_name(docs, "copies")
+    # Written with the rows, so that every later read gives a row the same number.
+    numbered = materialize(docs.withColumn(row, F.monotonically_increasing_id()), "numbered")
+    taken = (mix(_sized(numbered, F.col(row))).where("copies > 0")
+             .select(F.col("row").alias(row), F.col("copies").alias(copies)))
+    return (numbered.join(taken, row)
             .withColumn(copies, F.explode(F.array_repeat(F.lit(1), F.col(copies).cast("int"))))
             .select(docs.columns))

@@ -76,6 +76,20 @@ def test_sources_come_near_their_targets(spark, scratch):
         assert abs(taken[source] - want) <= 40
 
 
+def test_rows_without_an_id_and_with_a_repeated_one_keep_their_copies(spark):
+    rows = [(None if i % 3 == 0 else i // 9, f"t{i} " + "w " * (i % 7), "ab"[i % 2]) for i in range(600)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    sizes, taken = {}, {}
+    for _, text, source in rows:
+        sizes[source] = sizes.get(source, 0) + len(text.split())
+    got = mixing.mix_documents(docs).collect()
+    for r in got:
+        taken[r["source"]] = taken.get(r["source"], 0) + len(r["text"].split())
+    assert {tuple(r) for r in got} <= set(rows) and any(r["doc_id"] is None for r in got)
+    for source, want in plain_targets(sizes).items():
+        assert abs(taken[source] - want) <= 1
+
+
 def test_odd_rows(spark, scratch):
     docs = odd_documents(spark)
     assert mixing.document_mix(spark, written(docs, scratch)).count() == docs.count()
