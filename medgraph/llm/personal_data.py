@@ -4,7 +4,7 @@ E-mail addresses, IP addresses, card numbers and phone numbers in their usual
 form are found by pattern and checked by rule; these spans always count. Wider
 patterns then propose further spans, such as addresses with a written-out "at"
 or phone numbers without a plus sign. Gradient-boosted trees score the proposals
-by format and context. They learn from the corpus itself: proposals that hold a
+by format and context. They learn from the corpus itself: proposals that overlap a
 checked span are the positive cases. A score threshold calibrated on unseen
 proposals decides which are added. Everything runs as column expressions.
 """
@@ -12,8 +12,6 @@ proposals decides which are added. Everything runs as column expressions.
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import reduce
-from operator import or_
 
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorAssembler
@@ -42,7 +40,10 @@ _OCTET = "0*+(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{0,2})"
 
 HANDLES = (r"(?<![\p{L}0-9._%+-])[\p{L}0-9._%+-]{1,64}+\x20?(?:@|[\[(](?:at|AT)[\])])\x20?"
            r"[\p{L}0-9-]++(?:\x20?(?:\.|[\[(](?:dot|DOT)[\])])\x20?[\p{L}0-9-]++)++")
-NUMBERS = r"(?<![\p{L}0-9@.-])\(?[0-9](?:[\x20()./-]{0,3}[0-9]){6,}+"
+# Dates and lists of years have as many digits as a phone number.
+_DATE = (r"(?:(?:19|20)[0-9]{2}[\x20./-]"
+         r"|[0-9]{1,2}[\x20./-][0-9]{1,2}[\x20./-](?:19|20)[0-9]{2}(?![0-9]))")
+NUMBERS = rf"(?<![\p{{L}}0-9@.-])(?<![0-9]/)(?!{_DATE})" r"\(?[0-9](?:[\x20()./-]{0,3}[0-9]){6,}+"
 HINTS = r"(?i)mail|phone|tel|call|fax|contact|card|visa|addr|host"
 FEATURES = ("length", "digits", "letters", "blanks", "groups", "dots", "brackets", "handle",
             "joined_before", "joined_after", "hint")
@@ -96,12 +97,15 @@ def _features(span: Column) -> list[Column]:
     return [v.cast("double") for v in values]
 
 
-def _holds_checked(match: Column) -> Column:
-    """Whether a proposed span holds personal data in its usual form."""
-    def holds(kind: str) -> Column:
-        return F.exists(F.regexp_extract_all(match, F.lit(PATTERNS[kind]), F.lit(0)),
-                        lambda m: _valid(kind, m))
-    return reduce(or_, map(holds, KINDS))
+def _overlaps(span: Column, known: Column) -> Column:
+    """Whether a proposed span shares characters with one of the checked spans."""
+    return F.exists(known, lambda k: (k["start"] < span["end"]) & (span["start"] < k["end"]))
+
+
+def _like_phone(match: Column) -> Column:
+    """Whether a number is grouped like a phone number. Without a plus sign it may be one
+    or not, so it is no example of either."""
+    return _valid("phone", match) & match.rlike(r"^[^@]*[0-9]{3}[\x20)-]{1,3}[0-9]{3}[^@]*$")
 
 
 @dataclass(frozen=True)
@@ -128,12 +132,19 @@ def fit(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", train_docs:
     sample = sample_rows(docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")),
                          "doc_id", train_docs)
     # Features and labels are made inside the row, before it is taken apart.
-    spans = F.transform(F.concat(find_spans(body, HANDLES, CONTEXT), find_spans(body, NUMBERS, CONTEXT)),
-                        lambda s: F.struct(F.array(*_features(s)).alias("f"), s["start"].alias("start"),
-                                           _holds_checked(s["match"]).cast("double").alias("label")))
+    def labelled(pattern: str, known: Column) -> Column:
+        return F.transform(find_spans(body, pattern, CONTEXT), lambda s: F.struct(
+            F.array(*_features(s)).alias("f"), s["start"].alias("start"),
+            F.when(_overlaps(s, known), 1.0).when(~_like_phone(s["match"]), 0.0).alias("label")))
+
+    # A number inside an address is no example of a phone or card number.
+    email = KINDS.index("email")
+    spans = let(checked_spans(body), lambda known: F.concat(
+        labelled(HANDLES, F.filter(known, lambda k: k["kind"] == email)),
+        labelled(NUMBERS, F.filter(known, lambda k: k["kind"] != email))))
     rows = materialize(
         sample.select("doc_id", spans.alias("spans")).select("doc_id", F.explode("spans").alias("s"))
-        .select(*(F.col("s.f")[i].alias(name) for i, name in enumerate(FEATURES)), "s.label",
+        .where("s.label is not null").select(*(F.col("s.f")[i].alias(name) for i, name in enumerate(FEATURES)), "s.label",
                 (F.pmod(F.xxhash64("doc_id", "s.start"), 2) == 0).alias("train")).repartition(4),
         "proposals")
     sides = {(r["train"], r["label"]) for r in rows.select("train", "label").distinct().collect()}
@@ -148,12 +159,12 @@ def fit(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", train_docs:
         [(r["score"], r["label"]) for r in scored for _ in range(r["count"])], precision))
 
 
-def added_spans(text: Column, model: SpanModel) -> Column:
-    """Array of (start, kind number, end) of the accepted proposals that hold no
-    personal data in its usual form."""
+def added_spans(text: Column, known: Column, model: SpanModel) -> Column:
+    """Array of (start, kind number, end) of the accepted proposals that don't overlap
+    the checked spans ``known``."""
     def accepted(pattern: str, kind) -> Column:
         found = F.filter(find_spans(text, pattern, CONTEXT),
-                         lambda s: ~_holds_checked(s["match"]) & model.accepts(s))
+                         lambda s: ~_overlaps(s, known) & model.accepts(s))
         return F.transform(found, lambda s: F.struct(
             s["start"].alias("start"), kind(s["match"]).alias("kind"), s["end"].alias("end")))
 
@@ -177,8 +188,8 @@ def document_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = read_documents(spark, tables_dir, "doc_id", "text")
     model = fit(docs)
     body = F.coalesce(F.col("text"), F.lit(""))
-    found = docs.select("doc_id", F.struct(
-        checked_spans(body).alias("known"), added_spans(body, model).alias("added")).alias("found"))
+    found = docs.select("doc_id", let(checked_spans(body), lambda known: F.struct(
+        known.alias("known"), added_spans(body, known, model).alias("added"))).alias("found"))
 
     def count(kind: str) -> Column:
         return F.size(F.filter("found.known", lambda s: s["kind"] == KINDS.index(kind))).cast("long")

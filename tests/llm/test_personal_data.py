@@ -62,6 +62,23 @@ def test_learned_variants_and_redaction(spark, sf01):
     assert personal_data.redact_documents(odd.limit(0)).count() == 0
 
 
+def test_phone_numbers_without_a_plus_sign(spark, sf01, scratch):
+    docs = spark.read.parquet(f"{sf01}/documents.parquet").select("doc_id", "text")
+    # Phone numbers are made up for the test.
+    texts = {"call (017) 555-7713 now": "call [PHONE] now", "ring 1 (017) 555-7713.": "ring [PHONE].",
+             "on 2024-01-02 12 people, 01/02/2024 1000": None, "in 1990 2000 2010": None,
+             "at +1 (017) 555-7713 only": "at [PHONE] only", "+1 234    567 8901 22": "[PHONE]"}
+    rows = [(10**9 + i, text) for i, text in enumerate(texts)]
+    made = spark.createDataFrame(rows, "doc_id long, text string")
+    redacted = personal_data.redact(made, personal_data.fit(docs)).orderBy("doc_id").collect()
+    assert [r["text"] for r in redacted] == [want or text for text, want in texts.items()]
+    found = personal_data.document_personal_data(spark, written(docs.unionByName(made), scratch))
+    added = found.where(f"doc_id >= {10**9}").orderBy("doc_id").collect()
+    # Numbers with a plus sign are in the checked spans already.
+    assert [r["n_added"] for r in added] == [1, 1, 0, 0, 0, 0]
+    assert added[0]["spans"] == "phone:5:19"
+
+
 def test_plans_have_no_python(spark, sf01):
     docs = spark.read.parquet(f"{sf01}/documents.parquet")
     plan = docs.select(personal_data.checked_spans(F.col("text")))._jdf.queryExecution().toString()
