@@ -92,8 +92,9 @@ def replace_matches(text: Column, pattern: str, context: int,
 
 def sample_rows(frame: DataFrame, key: str, rows: int) -> DataFrame:
     """About ``rows`` rows, chosen by a hash of ``key`` so that reruns agree; all
-    rows of a smaller frame."""
-    share = rows / max(frame.count(), 1)
-    if share >= 1:
+    rows of a smaller frame. Tables of any size give that many."""
+    total = frame.count()
+    if total <= rows:
         return frame
-    return frame.where(F.pmod(F.xxhash64(key, F.lit("sample")), 1_000_000) < int(share * 1_000_000))
+    # Hashes are spread evenly over all signed 64-bit numbers.
+    return frame.where(F.xxhash64(key, F.lit("sample")) < (rows << 64) // total - (1 << 63))
