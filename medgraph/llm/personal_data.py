@@ -142,9 +142,12 @@ def fit(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", train_docs:
     spans = let(checked_spans(body), lambda known: F.concat(
         labelled(HANDLES, F.filter(known, lambda k: k["kind"] == email)),
         labelled(NUMBERS, F.filter(known, lambda k: k["kind"] != email))))
+    # The arrays are written before they are taken apart: Spark would filter on them, and
+    # so compute them a second time.
+    found = materialize(sample.select("doc_id", spans.alias("spans")), "proposals-by-row")
     rows = materialize(
-        sample.select("doc_id", spans.alias("spans")).select("doc_id", F.explode("spans").alias("s"))
-        .where("s.label is not null").select(*(F.col("s.f")[i].alias(name) for i, name in enumerate(FEATURES)), "s.label",
+        found.select("doc_id", F.explode("spans").alias("s")).where("s.label is not null")
+        .select(*(F.col("s.f")[i].alias(name) for i, name in enumerate(FEATURES)), "s.label",
                 (F.pmod(F.xxhash64("doc_id", "s.start"), 2) == 0).alias("train")).repartition(4),
         "proposals")
     sides = {(r["train"], r["label"]) for r in rows.select("train", "label").distinct().collect()}

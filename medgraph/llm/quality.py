@@ -108,8 +108,8 @@ class Likeness:
 def fit(docs: DataFrame, trusted: DataFrame, buckets: int = BUCKETS,
         trusted_docs: int = TRUSTED_DOCS, loss: float = TRUSTED_LOSS) -> Likeness:
     """Learn from ``docs`` (doc_id, text), all of which count for the corpus, and the
-    ids in ``trusted`` (doc_id), of which at most ``trusted_docs`` are used. All but
-    the share ``loss`` of the trusted documents stay above the threshold."""
+    ids in ``trusted`` (doc_id), of which at most ``trusted_docs`` serve to learn the
+    ratios. All but the share ``loss`` of all trusted documents reach the threshold."""
     # At most trusted_docs ids of eight bytes, so they may go to every executor.
     chosen = F.broadcast(trusted.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id")
                          .limit(trusted_docs).withColumn("target", F.lit(1)))
@@ -123,9 +123,23 @@ def fit(docs: DataFrame, trusted: DataFrame, buckets: int = BUCKETS,
         good[r["bucket"]] += r["target"]
     gap = math.log(sum(raw)) - math.log(sum(good))
     model = Likeness(tuple(math.log(g) - math.log(r) + gap for g, r in zip(good, raw)), 0.0)
-    low = (docs.join(chosen, "doc_id").select(model.score(F.col("text")).alias("score"))
-           .agg(F.percentile_approx("score", loss, 10_000)).first()[0])
-    return Likeness(model.ratios, low if low is not None else -math.inf)
+    # Scores of all trusted documents, counted in steps of a thousandth: the result doesn't
+    # depend on the order of merging, and few rows reach the driver.
+    steps = (docs.join(trusted.select("doc_id").distinct(), "doc_id", "left_semi")
+             .select(F.floor(model.score(F.col("text")) * 1000).alias("step")).where("step is not null")
+             .groupBy("step").count().collect())
+    return Likeness(model.ratios, lowest_kept([(r["step"], r["count"]) for r in steps], loss) / 1000)
+
+
+def lowest_kept(steps: list[tuple[int, int]], loss: float) -> float:
+    """The highest of the (step, count) below which lies at most the share ``loss`` of all
+    counts; minus infinity without any."""
+    allowed, best = loss * sum(count for _, count in steps), -math.inf
+    for step, count in sorted(steps):
+        best, allowed = step, allowed - count
+        if allowed < 0:
+            break
+    return best
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -63,10 +63,10 @@ class FindingModel:
     dictionary: list[str]
 
     def is_secret(self, span: Column) -> Column:
-        """Whether more than half of the trees take a finding for a secret; without a
-        forest every finding counts."""
+        """Whether more than half of the trees take a finding for a secret. Where there was
+        nothing to learn from, the place of a finding decides."""
         if self.forest is None:
-            return F.lit(True)
+            return assigned(span)
         return let(F.array(*_features(span, self.dictionary)), lambda f: ensemble_sum(
             self.forest, [f[i] for i in range(len(FEATURES))]) > self.forest.getNumTrees / 2)
 
@@ -83,12 +83,16 @@ def fit(findings: DataFrame, dictionary: list[str]) -> FindingModel:
     return FindingModel(forest.fit(vectors.transform(rows)), dictionary)
 
 
+def assigned(span: Column) -> Column:
+    """Whether a finding has a digit and is assigned to a credential's name."""
+    return span["before"].rlike(ASSIGNED) & span["match"].rlike("[0-9]")
+
+
 def assigned_findings(docs: DataFrame) -> DataFrame:
-    """Findings (span, label) labelled by their place: a value with a digit that is
-    assigned to a credential's name is a secret."""
+    """Findings (span, label), labelled as secrets by their place."""
     spans = find_spans(F.coalesce("text", F.lit("")), CANDIDATES, CONTEXT)
-    label = F.col("span.before").rlike(ASSIGNED) & F.col("span.match").rlike("[0-9]")
-    return docs.select(F.explode(spans).alias("span")).withColumn("label", label.cast("int"))
+    return docs.select(F.explode(spans).alias("span")).withColumn(
+        "label", assigned(F.col("span")).cast("int"))
 
 
 def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -96,7 +100,7 @@ def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
     start and end of each secret in code points. Null texts have none."""
     docs = read_documents(spark, tables_dir, "doc_id", "text")
     sample = sample_rows(docs, "doc_id", TRAIN_DOCS)
-    model = fit(assigned_findings(sample), common_words(sample))
+    model = fit(assigned_findings(sample), common_words(docs))
     found = docs.select("doc_id", find_spans(F.coalesce("text", F.lit("")), CANDIDATES, CONTEXT).alias("found"))
     judged = found.select("doc_id", F.size("found").cast("long").alias("n_findings"),
                           F.filter("found", model.is_secret).alias("secrets"))

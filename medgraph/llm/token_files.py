@@ -12,6 +12,7 @@ writers, readers and commits apply.
 from __future__ import annotations
 
 import os
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +27,8 @@ TOKENIZER_FILE = "word_bpe_49k.json"
 END_ID = 2
 BLOCK_IDS = 1 << 20
 CACHE_WORDS = 600_000
+# Texts that are encoded at once.
+TOGETHER = 256
 
 BLOCK_FIELDS = ("part int, block int, doc_ids binary, doc_nulls binary, doc_sizes binary, "
                 "ranked binary, control binary, data binary, n_ids long")
@@ -59,65 +62,142 @@ def unpack(ranked: bytes, control: bytes, data: bytes, n: int) -> np.ndarray:
     return np.frombuffer(ranked, "<u4")[ranks.view("<u4").ravel()]
 
 
-def _one_run(word: str) -> bool:
+# Behind letters, the tokenizer splits these off. Apostrophes may belong to an ending.
+_SIGNS = bytes(b for b in range(33, 127) if not chr(b).isalnum() and chr(b) != "'")
+
+
+def _byte_letters() -> dict[int, str]:
+    """The visible character that stands for each byte in a byte-level vocabulary: its
+    own, or for the others, in order, those from 256."""
+    own = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    others = [b for b in range(256) if b not in own]
+    return {b: chr(256 + i) for i, b in enumerate(others)}
+
+
+_BYTE_LETTERS = _byte_letters()
+
+
+def _one_run(text: str) -> bool:
     """Whether a word stays a single run of letters in lower case."""
-    return word.isalpha() and word.lower().isalpha()
+    return text.isalpha() and text.lower().isalpha()
+
+
+class Remembered:
+    """The ids of numbered words, all in one array."""
+
+    def __init__(self) -> None:
+        self.numbers: dict[bytes, int] = {}
+        self.ids, self.starts = np.empty(0, np.uint32), np.zeros(1, np.int64)
+
+    def add(self, words: list[bytes], ids: np.ndarray, sizes: np.ndarray) -> None:
+        """``words`` that are new, their ids in a row, and how many each has."""
+        self.numbers.update(zip(words, range(len(self.numbers), len(self.numbers) + len(words))))
+        self.ids = np.concatenate([self.ids, ids.astype(np.uint32)])
+        self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum(sizes)])
+
+    def look_up(self, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of the numbered words in a row, and how many each has."""
+        sizes = self.starts[numbers + 1] - self.starts[numbers]
+        first = self.starts[numbers] - np.cumsum(sizes) + sizes
+        return self.ids[np.repeat(first, sizes) + np.arange(sizes.sum())], sizes
+
+
+def _sums(values: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The sums of consecutive groups of ``values``, given the size of each group."""
+    totals = np.concatenate([[0], np.cumsum(values)])
+    return np.diff(totals[np.concatenate([[0], np.cumsum(counts)])])
 
 
 class WordEncoder:
     """Encodes texts with the tokenizers library, each distinct word once.
 
-    For a tokenizer that splits at white space, a text's ids are those of its
-    words in order. A full stop or comma after a letter is split off as well, as
-    the tokenizer does, which leaves fewer distinct words.
+    For a tokenizer that ignores case and splits at white space, a text's ids are those
+    of its words in order. Signs behind a run of letters are split off as well, as the
+    tokenizer does, which leaves fewer words to encode. Batches of texts are put together
+    by numpy.
     """
 
     def __init__(self, path: str):
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, pre_tokenizers
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
-        self.cache: dict[bytes, list[int]] = {}
-        vocabulary = self.tokenizer.get_vocab()
+        self.whole, self.letters = Tokenizer.from_file(path), Tokenizer.from_file(path)
+        self.whole.encode_special_tokens = True
+        # Runs of letters need no more splitting, and come in lower case.
+        self.letters.normalizer, self.letters.pre_tokenizer = None, pre_tokenizers.WhitespaceSplit()
+        vocabulary = self.whole.get_vocab()
         self.closes = np.zeros(max(vocabulary.values()) + 1, bool)
         self.closes[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
-
-    def _learn(self, new: list[bytes]) -> None:
-        plain = {w: w[:-1] if w[-1:] in (b".", b",") and _one_run(w[:-1].decode("utf-8", "replace"))
-                 else w for w in new}
-        stems = {w: w.decode("utf-8", "replace") for w in {*plain.values(), b".", b","}
-                 if w not in self.cache}
-        # Words that are one run of letters end in a token that closes a word, so
-        # that many of them can be encoded in one go and told apart afterwards.
-        runs = [w for w, text in stems.items() if _one_run(text)]
-        for at in range(0, len(runs), 1000):
-            group = runs[at:at + 1000]
-            found = np.array(self.tokenizer.encode_batch_fast(
-                [" ".join(stems[w] for w in group)], add_special_tokens=False)[0].ids)
-            ends = (np.flatnonzero(self.closes[found]) + 1).tolist()
-            found = found.tolist()
-            for word, a, b in zip(group, [0, *ends], ends, strict=False):
-                self.cache[word] = found[a:b]
-                del stems[word]
-        for word, found in zip(stems, self.tokenizer.encode_batch_fast(
-                list(stems.values()), add_special_tokens=False)):
-            self.cache[word] = found.ids
-        for word, stem in plain.items():
-            if word is not stem:
-                self.cache[word] = self.cache[stem] + self.cache[word[-1:]]
+        self.words, self.seen, self.parts = Remembered(), np.empty(0, np.int64), self._no_parts()
+
+    @staticmethod
+    def _no_parts() -> Remembered:
+        parts = Remembered()
+        parts.add([b""], np.empty(0), np.zeros(1, np.int64))
+        return parts
+
+    def _forget(self) -> None:
+        """Keeps the words met most often, half of the memory at most."""
+        most = np.partition(self.seen, -CACHE_WORDS // 2)[-CACHE_WORDS // 2]
+        kept = np.flatnonzero(self.seen > max(1, most))
+        words, names = Remembered(), list(self.words.numbers)
+        words.add([names[n] for n in kept.tolist()], *self.words.look_up(kept))
+        self.words, self.seen, self.parts = words, self.seen[kept] // 2, self._no_parts()
+
+    def _learn_parts(self, new: list[bytes]) -> None:
+        simple, runs, others = {}, {}, {}
+        for part in new:
+            text = part.decode("utf-8", "replace")
+            if part.isalpha():
+                simple[part] = text
+            elif _one_run(text):
+                # Up to here, letters have one small form and no other spelling.
+                if max(text) < "\u0130":
+                    simple[part] = text.lower().encode().decode("latin-1").translate(_BYTE_LETTERS)
+                else:
+                    runs[part] = text
+            else:
+                others[part] = text
+        # Runs of letters end in a token that closes a word, so that many can be encoded in
+        # one go and told apart afterwards.
+        for tokenizer, group in ((self.letters, simple), (self.whole, runs)):
+            texts = list(group.values())
+            found = tokenizer.encode_batch_fast(
+                [" ".join(texts[at:at + 20]) for at in range(0, len(texts), 20)], add_special_tokens=False)
+            ids = np.fromiter(chain.from_iterable(f.ids for f in found), np.uint32)
+            self.parts.add(list(group), ids, np.diff(np.flatnonzero(self.closes[ids]), prepend=-1))
+        found = [f.ids for f in self.whole.encode_batch_fast(list(others.values()), add_special_tokens=False)]
+        self.parts.add(list(others), np.fromiter(chain.from_iterable(found), np.uint32),
+                       np.fromiter(map(len, found), np.int64, len(found)))
+
+    def _learn(self, words: list[bytes]) -> None:
+        parts: list[bytes] = []
+        for word in words:
+            stem = word.rstrip(_SIGNS)
+            if len(stem) < len(word) and (stem.isalpha() or _one_run(stem.decode("utf-8", "replace"))):
+                parts += (stem, word[len(stem):])
+            else:
+                parts += (word, b"")
+        self._learn_parts(list(set(parts).difference(self.parts.numbers)))
+        ids, sizes = self.parts.look_up(np.fromiter(map(self.parts.numbers.__getitem__, parts), np.int64, len(parts)))
+        self.words.add(words, ids, sizes[::2] + sizes[1::2])
+        self.seen = np.concatenate([self.seen, np.zeros(len(words), np.int64)])
+
+    def encode_all(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts in a row, and how many each has."""
+        if len(self.words.numbers) > CACHE_WORDS:
+            self._forget()
+        split = [t.encode("utf-8", "replace").lower().split() for t in texts]
+        if new := set().union(*split).difference(self.words.numbers):
+            self._learn(list(new))
+        counts = np.fromiter(map(len, split), np.int64, len(split))
+        words = np.fromiter(map(self.words.numbers.__getitem__, chain.from_iterable(split)), np.int64, counts.sum())
+        self.seen += np.bincount(words, minlength=len(self.seen))
+        ids, sizes = self.words.look_up(words)
+        return ids, _sums(sizes, counts)
 
     def encode(self, text: str) -> list[int]:
-        words = text.encode("utf-8", "replace").split()
-        if new := set(words).difference(self.cache):
-            if len(self.cache) > CACHE_WORDS:
-                self.cache.clear()
-                new = set(words)
-            self._learn(list(new))
-        ids: list[int] = []
-        for found in map(self.cache.__getitem__, words):
-            ids += found
-        return ids
+        return self.encode_all([text])[0].tolist()
 
 
 _ENCODERS: dict[str, WordEncoder] = {}
@@ -147,14 +227,15 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_path: str, doc_id: str =
             *((name, pa.binary()) for name in ("doc_ids", "doc_nulls", "doc_sizes", "ranked",
                                                "control", "data")), ("n_ids", pa.int64())])
         for batch in batches:
-            for key, doc, at in zip(*batch.columns):
-                part = at.as_py()
-                found = np.array([*encoder.encode(doc.as_py() or ""), end_id], np.uint32)
-                nulls.append(not key.is_valid)
-                keys.append(key.as_py() or 0)
-                sizes.append(len(found))
-                ids.append(found)
-                total += len(found)
+            for at in range(0, len(batch), TOGETHER):
+                some = batch.slice(at, TOGETHER)
+                part = some.column(2)[0].as_py()
+                found, counts = encoder.encode_all([t or "" for t in some.column(1).to_pylist()])
+                ids.append(np.insert(found, np.cumsum(counts), end_id))
+                nulls += [not key.is_valid for key in some.column(0)]
+                keys += [key.as_py() or 0 for key in some.column(0)]
+                sizes += (counts + 1).tolist()
+                total += len(ids[-1])
                 if total >= BLOCK_IDS:
                     yield flush()
                     keys, nulls, sizes, ids, total, block = [], [], [], [], 0, block + 1

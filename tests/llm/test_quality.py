@@ -1,9 +1,11 @@
+import math
 import re
 from collections import Counter
 
 from pyspark.sql import functions as F
 
 from medgraph.llm import quality
+from medgraph.llm.common import sample_rows
 from tests.llm.rows import odd_documents, written
 
 
@@ -43,3 +45,25 @@ def test_odd_rows(spark, scratch):
     rows = quality.document_quality(spark, folder).collect()
     assert len(rows) == docs.count()
     assert not any(r["kept"] for r in rows if r["base_failed"])
+
+
+def test_threshold_counts_every_trusted_document():
+    steps = [(5, 10), (-3, 1), (0, 1), (2, 988)]
+    assert quality.lowest_kept(steps, 0.0) == -3
+    assert quality.lowest_kept(steps, 0.001) == 0
+    assert quality.lowest_kept(steps, 0.002) == 2
+    assert quality.lowest_kept([], 0.002) == -math.inf
+
+
+def test_sample_of_a_huge_table_is_not_empty(spark):
+    class Huge:
+        """Stands for a table with very many more rows than it holds."""
+        def count(self):
+            return 10**15
+
+        def where(self, condition):
+            return spark.range(10).where(condition.isNotNull())
+
+    assert sample_rows(Huge(), "id", 20_000).count() == 10
+    got = sample_rows(spark.range(100_000), "id", 2_000).count()
+    assert 1_800 < got < 2_200

@@ -26,9 +26,18 @@ def library():
     return lambda text: tokenizer.encode(text, add_special_tokens=False).ids
 
 
+def test_frequent_words_stay_when_memory_is_full(monkeypatch):
+    monkeypatch.setattr(token_files, "CACHE_WORDS", 40)
+    encoder, plain = token_files.WordEncoder(PATH), library()
+    for i in range(60):
+        text = f"The same words. New{i} w{i}x,, ending{i % 7}!"
+        assert encoder.encode(text) == plain(text)
+    assert len(encoder.words.numbers) < 60 and b"same" in encoder.words.numbers
+
+
 def test_ids_equal_the_library():
     rng = random.Random(3)
-    parts = ["'", "'s", "re", ".", ",", "ll", " ", "\n", "a", "Z", "1", "²", "!", "é", "日", " ", "　",
+    parts = ["'", "'s", "re", ".", ",", "ll", " ", "\n", "a", "Z", "1", "²", "!", "é", "日", "$$", "#", "_", "word", "Été", "ÿŐł", "ŉ", "ſ", "ª", "İ", " ", "　",
              "\x1c", "́", "\U0001f600", "\x85", "Σ", "İ", "<|endoftext|>"]
     encoder, plain = token_files.WordEncoder(PATH), library()
     for _ in range(5000):
@@ -38,6 +47,7 @@ def test_ids_equal_the_library():
 
 def test_files_hold_all_documents_in_order(spark, scratch, monkeypatch):
     monkeypatch.setattr(token_files, "BLOCK_IDS", 50)
+    monkeypatch.setattr(token_files, "TOGETHER", 2)
     docs = odd_documents(spark).repartition(3)
     got = [tuple(r) for r in token_files.document_token_files(spark, written(docs, scratch))
            .orderBy("doc_id", "start").collect()]
