@@ -126,9 +126,11 @@ def fit(docs: DataFrame, trusted: DataFrame, buckets: int = BUCKETS,
     # Scores of all trusted documents, counted in steps of a thousandth: the result doesn't
     # depend on the order of merging, and few rows reach the driver.
     steps = (docs.join(trusted.select("doc_id").distinct(), "doc_id", "left_semi")
-             .select(F.floor(model.score(F.col("text")) * 1000).alias("step")).where("step is not null")
+             .select(F.floor(model.score(F.col("text")) * 1000).alias("step"))
              .groupBy("step").count().collect())
-    return Likeness(model.ratios, lowest_kept([(r["step"], r["count"]) for r in steps], loss) / 1000)
+    # Texts without grams have no score. Spark would compute scores twice to leave them out.
+    scored = [(r["step"], r["count"]) for r in steps if r["step"] is not None]
+    return Likeness(model.ratios, lowest_kept(scored, loss) / 1000)
 
 
 def lowest_kept(steps: list[tuple[int, int]], loss: float) -> float:
