@@ -237,6 +237,37 @@ def overlapping_pairs(members: DataFrame, min_shared: int) -> DataFrame:
                     .alias("jaccard")))
 
 
+# ---------------------------------------------------------- clustering
+
+def clustering(links: DataFrame) -> DataFrame:
+    """(id, links, triangles, clustering) of every node in ``links``, which holds each
+    undirected link from both its ends (a, b).
+
+    Links are turned towards the end with more links. Even a hub then has few
+    outgoing ones, at most the root of twice their number, so pairing them stays cheap.
+    """
+    links = _checkpoint(links)
+    degrees = links.groupBy("a").agg(F.count(F.lit(1)).alias("links"))
+    rank = F.struct("links", F.col("a").alias("id"))
+    ends = degrees.select(F.col("a").alias("id"), rank.alias("rank"))
+    turned = _checkpoint(links.where(F.col("a") < F.col("b"))
+                         .join(ends.select(F.col("id").alias("a"), F.col("rank").alias("rank_a")), "a")
+                         .join(ends.select(F.col("id").alias("b"), F.col("rank").alias("rank_b")), "b")
+                         .select(F.least("rank_a", "rank_b").alias("low"), F.greatest("rank_a", "rank_b").alias("high"))
+                         .select(F.col("low.id").alias("low"), F.col("high.id").alias("high"), F.col("high.links").alias("n")))
+    one, two = (turned.select("low", F.struct("n", "high").alias(name)) for name in ("one", "two"))
+    wedges = one.join(two, "low").where(F.col("one") < F.col("two")).select(
+        F.col("low").alias("corner"), F.col("one.high").alias("low"), F.col("two.high").alias("high"))
+    triangles = (wedges.join(turned.select("low", "high"), ["low", "high"])
+                 .select(F.explode(F.array("corner", "low", "high")).alias("a"))
+                 .groupBy("a").agg(F.count(F.lit(1)).alias("triangles")))
+    found = F.coalesce("triangles", F.lit(0).cast("long"))
+    pairs = F.col("links") * (F.col("links") - 1) / 2
+    return degrees.join(triangles, "a", "left").select(
+        F.col("a").alias("id"), "links", found.alias("triangles"),
+        F.when(F.col("links") > 1, found / pairs).alias("clustering"))
+
+
 # --------------------------------------------------------- communities
 
 def label_propagation(nodes: DataFrame, links: DataFrame, rounds: int = 20) -> DataFrame:

@@ -12,11 +12,15 @@ from pyspark.sql import functions as F
 
 from medgraph.functions.text import name_or_unknown, title_case
 from medgraph.operators.graph import Graph
+from medgraph.session import materialize
 
 DISEASE, COMPOUND, GENE, ANATOMY = "Disease", "Compound", "Gene", "Anatomy"
 DRUG_TYPES = ("CtD", "CpD")
 # An anatomy's regulation of a gene and the compound regulation that opposes it.
 OPPOSING = {"AuG": "CdG", "AdG": "CuG"}
+# How strongly a relationship counts less for the links that its ends have.
+DAMPING = 0.4
+COMPOUNDS_PER_BLOCK = 1000
 
 
 def diseases_matching(ids: DataFrame, graph: Graph, id_column: str = "disease_id") -> DataFrame:
@@ -241,3 +245,45 @@ def candidate_support(graph: Graph, diseases: DataFrame | None = None) -> DataFr
             .join(known_drugs(graph), ["disease_id", "compound_id"], "left_anti")
             .select("disease_id", "compound_id", "genes", "anatomies",
                     F.col("paths").cast("bigint").alias("paths")))
+
+
+def weighted_scores(graph: Graph, damping: float = DAMPING) -> DataFrame:
+    """(disease_id, compound_id, score, known) for every pair with an opposite path, known
+    drugs included. A path's weight is the product of its relationships' weights,
+    (m * n) ** -damping for ends with m and n relationships of that type.
+
+    Weights are added up per disease, gene and direction before the last step, so paths
+    are never listed. A gene that very many compounds regulate is split into blocks.
+    """
+    rels = graph.rels("DlA", *OPPOSING, *OPPOSING.values())
+    out = rels.groupBy("rel_type", "source").agg(F.count(F.lit(1)).alias("m"))
+    into = rels.groupBy("rel_type", "target").agg(F.count(F.lit(1)).alias("n"))
+    weight = F.pow(F.col("m") * F.col("n"), F.lit(-damping)).alias("weight")
+    weighted = materialize(rels.join(out, ["rel_type", "source"]).join(into, ["rel_type", "target"])
+                           .select("source", "source_kind", "rel_type", "target", "target_kind", "n", weight),
+                           "weighted-relationships")
+
+    def step(source: str, target: str, *rel_types: str) -> DataFrame:
+        return weighted.where(F.col("rel_type").isin(*rel_types) & (F.col("source_kind") == source)
+                              & (F.col("target_kind") == target))
+
+    located = step(DISEASE, ANATOMY, "DlA").select(
+        F.col("source").alias("disease_id"), F.col("target").alias("anatomy_id"), F.col("weight").alias("w1"))
+    opposing = F.create_map(*[F.lit(x) for kv in OPPOSING.items() for x in kv])
+    levels = step(ANATOMY, GENE, *OPPOSING).select(
+        F.col("source").alias("anatomy_id"), F.col("target").alias("gene_id"),
+        opposing[F.col("rel_type")].alias("compound_rel"), F.col("weight").alias("w2"))
+    wanted = (located.join(levels, "anatomy_id").groupBy("disease_id", "gene_id", "compound_rel")
+              .agg(F.sum(F.col("w1") * F.col("w2")).alias("reach")))
+
+    blocks = F.ceil(F.col("n") / COMPOUNDS_PER_BLOCK).cast("int")
+    acts = step(COMPOUND, GENE, *OPPOSING.values()).select(
+        F.col("source").alias("compound_id"), F.col("target").alias("gene_id"),
+        F.col("rel_type").alias("compound_rel"), F.col("weight").alias("w3"),
+        F.pmod(F.xxhash64("source"), blocks).cast("int").alias("block"))
+    regulated = into.select(F.col("target").alias("gene_id"), F.col("rel_type").alias("compound_rel"),
+                            F.explode(F.sequence(F.lit(0), blocks - 1)).alias("block"))
+    scores = (wanted.join(regulated, ["gene_id", "compound_rel"]).join(acts, ["gene_id", "compound_rel", "block"])
+              .groupBy("disease_id", "compound_id").agg(F.sum(F.col("reach") * F.col("w3")).alias("score")))
+    return (scores.join(known_drugs(graph).withColumn("drug", F.lit(True)), ["disease_id", "compound_id"], "left")
+            .select("disease_id", "compound_id", "score", F.coalesce("drug", F.lit(False)).alias("known")))

@@ -169,6 +169,11 @@ def candidate_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return candidate_counts_frame(_graph(spark, tables_dir, CANDIDATE_TYPES))
 
 
+def weighted_candidate_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Compounds scored for every disease by their opposite paths, hubs counting less."""
+    return traverse.weighted_scores(_graph(spark, tables_dir, CANDIDATE_TYPES))
+
+
 def opposite_path_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     return opposite_path_count_frame(_graph(spark, tables_dir, ("DlA", "AuG", "AdG", "CuG", "CdG")))
 
@@ -349,3 +354,21 @@ WHERE r.target IN (SELECT disease_id FROM asked)
 
 COMPOUND_NEIGHBOURS_SQL = (DISEASE_NEIGHBOURS_SQL.replace("disease_requests", "compound_requests")
                            .replace("disease_id", "compound_id").replace("'Disease'", "'Compound'"))
+
+WEIGHTED_CANDIDATE_SCORES_SQL = f"""
+WITH {GRAPH_CTES},
+weighted AS (
+  SELECT *, pow(count(*) OVER (PARTITION BY rel_type, source) * count(*) OVER (PARTITION BY rel_type, target),
+                -0.4) AS w
+  FROM typed),
+known AS (SELECT DISTINCT target AS disease_id, source AS compound_id FROM rels WHERE rel_type IN ('CtD', 'CpD')),
+scores AS (
+  SELECT l.source AS disease_id, c.source AS compound_id, sum(l.w * a.w * c.w) AS score
+  FROM weighted AS l JOIN weighted AS a ON a.source = l.target JOIN weighted AS c ON c.target = a.target
+  WHERE l.rel_type = 'DlA' AND l.source_kind = 'Disease' AND l.target_kind = 'Anatomy'
+    AND a.target_kind = 'Gene' AND c.source_kind = 'Compound'
+    AND ((a.rel_type = 'AuG' AND c.rel_type = 'CdG') OR (a.rel_type = 'AdG' AND c.rel_type = 'CuG'))
+  GROUP BY ALL)
+SELECT s.disease_id, s.compound_id, s.score, k.disease_id IS NOT NULL AS known
+FROM scores AS s LEFT JOIN known AS k ON k.disease_id = s.disease_id AND k.compound_id = s.compound_id
+"""

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from medgraph.functions.text import normalize_edge_type, title_case
 from medgraph.operators.graph import (TRIPLE, accepted_edge_lines, accepted_node_lines,
                                       build_graph, stored_edges, stored_nodes)
+from medgraph.operators.names import near_names
 from medgraph.operators.store import GraphStore
 from medgraph.plans.graph_sql import GRAPH_CTES
 from medgraph.session import fresh_dir
@@ -164,6 +165,11 @@ def name_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return name_collisions_frame(tables.node_rows(spark, tables_dir))
 
 
+def misspelled_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Names of one kind that differ only by a typo, letter case or outer spaces."""
+    return near_names(stored_nodes(tables.node_rows(spark, tables_dir)))
+
+
 def title_case_names(spark: SparkSession, tables_dir: str) -> DataFrame:
     return title_case_names_frame(tables.node_rows(spark, tables_dir))
 

@@ -15,6 +15,7 @@ SQL_JOBS = [
     (ga.treatment_path_length, ga.TREATMENT_PATH_LENGTH_SQL),
     (ga.similar_compounds, ga.SIMILAR_COMPOUNDS_SQL),
     (ga.similar_diseases, ga.SIMILAR_DISEASES_SQL),
+    (ga.gene_clustering, ga.GENE_CLUSTERING_SQL),
 ]
 
 
@@ -145,3 +146,14 @@ def test_long_chain_is_one_component_in_few_rounds(spark, monkeypatch):
     roots = alg.star_components(links).collect()
     assert len(roots) == 800 and {r["root"] for r in roots} == {0}
     assert len(rounds) <= 16
+
+
+def test_clustering_of_a_hub(spark):
+    # A wheel: the hub's neighbours form a ring. One more node hangs on the hub.
+    n = 3000
+    rels = [("hub", f"r{i}") for i in range(n)] + [(f"r{i}", f"r{(i + 1) % n}") for i in range(n)] + [("end", "hub")]
+    links = alg.undirected_links(spark.createDataFrame(rels + rels[:5] + [("hub", "hub")], "source string, target string"))
+    got = {r["id"]: tuple(r)[1:] for r in alg.clustering(links).collect()}
+    assert got.pop("hub") == (n + 1, n, pytest.approx(n / ((n + 1) * n / 2)))
+    assert got.pop("end") == (1, 0, None)
+    assert set(got.values()) == {(3, 2, 2 / 3)}
