@@ -11,13 +11,14 @@ from medgraph.plans import degree_queries as dq
 from medgraph.plans import load_queries as lq
 from medgraph.plans import quality_queries as qq
 from medgraph.sources import tables
-from medgraph.streaming import jobs
-from tests.oracle import assert_matches_sql, normalized
+from medgraph.streaming import expired_edges, jobs
+from tests.oracle import assert_matches_sql, normalized, sql_rows
 
 SQL_JOBS = [
     (jobs.stream_node_store, jobs.STREAM_NODE_STORE_SQL),
     (jobs.stream_edge_store, jobs.STREAM_EDGE_STORE_SQL),
     (jobs.stream_relationships, lq.LOAD_GRAPH_SQL),
+    (expired_edges.stream_expired_edges, expired_edges.STREAM_EXPIRED_EDGES_SQL),
     (jobs.edge_arrivals_daily, jobs.EDGE_ARRIVALS_DAILY_SQL),
     (jobs.stream_drug_count_distribution, dq.DEGREE_HISTOGRAM_SQL),
     (jobs.stream_top_compounds, dq.TOP_COMPOUNDS_SQL),
@@ -36,10 +37,10 @@ def test_final_result_matches_sql_on_odd_rows(spark, data_root, job, sql):
     assert_matches_sql(job(spark, odd), odd, sql)
 
 
-def _split_in_arrival_order(src: str, dest: str, parts: int = 5):
-    """Write the table as ``parts`` files of consecutive line ids, oldest first."""
+def _split_in_arrival_order(src: str, dest: str, parts: int = 5, order: str = "line_id"):
+    """Write the table as ``parts`` files of consecutive lines, oldest first."""
     os.makedirs(dest, exist_ok=True)
-    table = pq.read_table(src).sort_by("line_id")
+    table = pq.read_table(src).sort_by(order)
     step = -(-table.num_rows // parts)
     return [(f"{dest}/part-{i:04d}.parquet", table.slice(i * step, step)) for i in range(parts)]
 
@@ -83,6 +84,22 @@ def test_micro_batches_and_restart(spark, sf001, scratch):
     assert rels.committed().count() >= len(nodes)
 
 
+def test_expired_edges_in_parts(spark, data_root, scratch):
+    odd = f"{data_root}/odd"
+    nodes, edges = (_split_in_arrival_order(tables.table_path(odd, name), f"{scratch}/in/{name}", order="received_at")
+                    for name in ("node_rows", "edge_rows"))
+    run = jobs.StreamRun(f"{scratch}/run", max_files_per_trigger=1)
+    folders = f"{scratch}/in/node_rows", f"{scratch}/in/edge_rows"
+    _publish(nodes[:3])
+    _publish(edges[:2])
+    expired_edges.expired_edges_stream(spark, *folders, run)
+    _publish(nodes[3:], start=10)
+    _publish(edges[2:], start=10)
+    got = expired_edges.expired_edges_stream(spark, *folders, run).read()
+    want = normalized(sql_rows(odd, expired_edges.STREAM_EXPIRED_EDGES_SQL))
+    assert _rows(got, got.columns) == want and want
+
+
 def test_replayed_epoch_is_not_applied_twice(spark, scratch):
     from pyspark.sql.types import StringType, StructField, StructType
     from medgraph.streaming.tables import EpochTable, insert_if_absent
