@@ -10,12 +10,13 @@ scores. Everything runs as column expressions.
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from medgraph.llm.common import let, read_documents, words
+from medgraph.session import materialize
 
 BUCKETS = 1 << 14
 SMOOTHING = 1.0
@@ -105,11 +106,11 @@ class Likeness:
         return F.coalesce(self.score(text) >= self.threshold, F.lit(False))
 
 
-def fit(docs: DataFrame, trusted: DataFrame, buckets: int = BUCKETS,
-        trusted_docs: int = TRUSTED_DOCS, loss: float = TRUSTED_LOSS) -> Likeness:
-    """Learn from ``docs`` (doc_id, text), all of which count for the corpus, and the
-    ids in ``trusted`` (doc_id), of which at most ``trusted_docs`` serve to learn the
-    ratios. All but the share ``loss`` of all trusted documents reach the threshold."""
+def learn_ratios(docs: DataFrame, trusted: DataFrame, buckets: int = BUCKETS,
+                 trusted_docs: int = TRUSTED_DOCS) -> Likeness:
+    """Log ratios of ``docs`` (doc_id, text), all of which count for the corpus, and the
+    ids in ``trusted`` (doc_id), of which at most ``trusted_docs`` serve to learn them.
+    The threshold keeps every document."""
     # At most trusted_docs ids of eight bytes, so they may go to every executor.
     chosen = F.broadcast(trusted.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id")
                          .limit(trusted_docs).withColumn("target", F.lit(1)))
@@ -122,15 +123,25 @@ def fit(docs: DataFrame, trusted: DataFrame, buckets: int = BUCKETS,
         raw[r["bucket"]] += r["corpus"]
         good[r["bucket"]] += r["target"]
     gap = math.log(sum(raw)) - math.log(sum(good))
-    model = Likeness(tuple(math.log(g) - math.log(r) + gap for g, r in zip(good, raw)), 0.0)
-    # Scores of all trusted documents, counted in steps of a thousandth: the result doesn't
-    # depend on the order of merging, and few rows reach the driver.
-    steps = (docs.join(trusted.select("doc_id").distinct(), "doc_id", "left_semi")
-             .select(F.floor(model.score(F.col("text")) * 1000).alias("step"))
-             .groupBy("step").count().collect())
-    # Texts without grams have no score. Spark would compute scores twice to leave them out.
-    scored = [(r["step"], r["count"]) for r in steps if r["step"] is not None]
-    return Likeness(model.ratios, lowest_kept(scored, loss) / 1000)
+    return Likeness(tuple(math.log(g) - math.log(r) + gap for g, r in zip(good, raw)), -math.inf)
+
+
+def trusted_threshold(scores: DataFrame, trusted: DataFrame, loss: float = TRUSTED_LOSS) -> float:
+    """The score that all but the share ``loss`` of the trusted documents in ``scores``
+    (doc_id, score) reach. Documents without a score don't count."""
+    # Counted in steps of a thousandth: the result doesn't depend on the order of merging,
+    # and few rows reach the driver.
+    steps = (scores.join(trusted.select("doc_id").distinct(), "doc_id", "left_semi")
+             .select(F.floor(F.col("score") * 1000).alias("step")).groupBy("step").count().collect())
+    return lowest_kept([(r["step"], r["count"]) for r in steps if r["step"] is not None], loss) / 1000
+
+
+def fit(docs: DataFrame, trusted: DataFrame, buckets: int = BUCKETS,
+        trusted_docs: int = TRUSTED_DOCS, loss: float = TRUSTED_LOSS) -> Likeness:
+    """``learn_ratios`` with the ``trusted_threshold`` of the trusted documents."""
+    model = learn_ratios(docs, trusted, buckets, trusted_docs)
+    scores = docs.select("doc_id", model.score(F.col("text")).alias("score"))
+    return replace(model, threshold=trusted_threshold(scores, trusted, loss))
 
 
 def lowest_kept(steps: list[tuple[int, int]], loss: float) -> float:
@@ -149,10 +160,13 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     kept, score) for every document. Documents labelled as good are the trusted ones."""
     docs = read_documents(spark, tables_dir, "doc_id", "text")
     labels = spark.read.parquet(f"{tables_dir.rstrip('/')}/labels.parquet")
-    model = fit(docs, labels.where("quality = 1"))
+    trusted = labels.where("quality = 1")
+    model = learn_ratios(docs, trusted)
+    # Written, so that each text is scored once for the threshold and the verdict.
+    scored = materialize(docs.select("doc_id", *rule_counts(F.col("text")), model.score(F.col("text")).alias("score")),
+                         "quality")
+    threshold = trusted_threshold(scored, trusted)
     failed = breaks_rules(F.col("n_words"), F.col("n_repeat_words"))
-    return (docs.select("doc_id", *rule_counts(F.col("text")), model.score(F.col("text")).alias("score"))
-            .select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
-                    failed.alias("base_failed"),
-                    (~failed & F.coalesce(F.col("score") >= model.threshold, F.lit(False))).alias("kept"),
-                    "score"))
+    return scored.select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", failed.alias("base_failed"),
+        (~failed & F.coalesce(F.col("score") >= threshold, F.lit(False))).alias("kept"), "score")
