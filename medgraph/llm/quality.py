@@ -53,8 +53,9 @@ def repeated_words(tokens: Column, window: int = WINDOW) -> Column:
                 F.get(at, i + 1) - x, F.lit(window)))), F.lit(0), lambda acc, n: acc + n))
 
     def runs(t: Column) -> Column:
-        return F.transform(F.sequence(F.lit(0), F.size(t) - window),
-                           lambda i: F.xxhash64(*(t[i + k] for k in range(window))))
+        # Each word is hashed once, not once for every run that holds it.
+        return let(F.transform(t, lambda w: F.xxhash64(w)), lambda h: F.transform(
+            F.sequence(F.lit(0), F.size(t) - window), lambda i: F.xxhash64(*(h[i + k] for k in range(window)))))
 
     return let(tokens, lambda t: F.when(F.size(t) <= window, F.lit(0)).otherwise(
         let(runs(t), lambda h: F.when(F.size(F.array_distinct(h)) == F.size(h), F.lit(0))
