@@ -274,7 +274,9 @@ def label_propagation(nodes: DataFrame, links: DataFrame, rounds: int = 20) -> D
     """(id, community) by label propagation: a node adopts the label most
     common among its neighbours (ties to the smallest label). Nodes update in
     two alternating halves, which stops the two-colour oscillation of fully
-    synchronous updates. Isolated nodes keep their own label."""
+    synchronous updates. Isolated nodes keep their own label.
+
+    Labels that still change after ``rounds`` are settled by ``_settle_labels``."""
     links = _checkpoint(links)
     labels = _checkpoint(nodes.select("id", F.col("id").alias("label"),
                                       (F.abs(F.xxhash64("id")) % 2).alias("half")))
@@ -292,4 +294,31 @@ def label_propagation(nodes: DataFrame, links: DataFrame, rounds: int = 20) -> D
         labels = new
         if changed == 0 and r % 2 == 1:
             break
-    return labels.select("id", F.col("label").alias("community"))
+    return _settle_labels(labels.select("id", "label"), links).select("id", F.col("label").alias("community"))
+
+
+def _settle_labels(labels: DataFrame, links: DataFrame) -> DataFrame:
+    """``labels`` (id, label), changed until no node has a label that is more common among
+    its neighbours than its own.
+
+    Of neighbours that would both change, only one does in a round. Every change then adds
+    to the links between equal labels, so the rounds come to an end.
+    """
+    turn = 0
+    while True:
+        own = labels.select(F.col("id").alias("a"), F.col("label").alias("own"))
+        votes = (links.join(labels.select(F.col("id").alias("b"), "label"), "b")
+                 .groupBy("a", "label").agg(F.count(F.lit(1)).alias("n")).join(own, "a"))
+        unsettled = _checkpoint(
+            votes.groupBy("a").agg(F.min_by("label", F.struct(-F.col("n"), F.col("label"))).alias("best"),
+                                   F.max("n").alias("most"),
+                                   F.sum(F.when(F.col("label") == F.col("own"), F.col("n")).otherwise(0)).alias("agree"))
+            .where("most > agree").select("a", "best", F.struct(F.xxhash64("a", F.lit(turn)), "a").alias("order")))
+        if unsettled.isEmpty():
+            return labels
+        later = (links.join(unsettled, "a")
+                 .join(unsettled.select(F.col("a").alias("b"), F.col("order").alias("other")), "b")
+                 .where(F.col("other") < F.col("order")).select("a").distinct())
+        moving = unsettled.join(later, "a", "left_anti").select(F.col("a").alias("id"), "best")
+        labels = _checkpoint(labels.join(moving, "id", "left").select("id", F.coalesce("best", "label").alias("label")))
+        turn += 1
