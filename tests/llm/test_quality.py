@@ -67,3 +67,12 @@ def test_sample_of_a_huge_table_is_not_empty(spark):
     assert sample_rows(Huge(), "id", 20_000).count() == 10
     got = sample_rows(spark.range(100_000), "id", 2_000).count()
     assert 1_800 < got < 2_200
+
+
+def test_fitted_model_agrees_with_the_verdicts(spark, sf001):
+    docs = spark.read.parquet(f"{sf001}/documents.parquet")
+    trusted = spark.read.parquet(f"{sf001}/labels.parquet").where("quality = 1")
+    model = quality.fit(docs, trusted)
+    accepted = {r["doc_id"] for r in docs.where(model.accepts(F.col("text"))).select("doc_id").collect()}
+    rows = quality.document_quality(spark, sf001).where("not base_failed").collect()
+    assert rows and all(r["kept"] == (r["doc_id"] in accepted) for r in rows)
