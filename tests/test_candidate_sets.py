@@ -2,12 +2,13 @@ import pytest
 
 from medgraph.operators import traverse
 from medgraph.operators.graph import build_graph
-from medgraph.plans import disease_queries
+from medgraph.plans import approx_queries, disease_queries
 from tests import graphs
 
 # Answers that must not list the genes which lead from a disease to its compounds.
 BY_SETS = [
     traverse.treatment_candidates,
+    approx_queries.approx_candidate_counts_frame,
 ]
 
 
