@@ -8,6 +8,7 @@ from tests import graphs
 # Answers that must not list the genes which lead from a disease to its compounds.
 BY_SETS = [
     traverse.treatment_candidates,
+    disease_queries.candidate_counts_frame,
     approx_queries.approx_candidate_counts_frame,
 ]
 
@@ -37,3 +38,8 @@ def test_candidates_fill_several_words(wide):
     rows = {tuple(r) for r in traverse.treatment_candidates(wide).collect()}
     assert rows == {(d, f"c{i:03}", f"C{i:03}") for d in ("d1", "d2") for i in range(150)
                     if d == "d2" or i not in (7, 149)}
+
+
+def test_counts_leave_known_drugs_out(wide):
+    rows = {tuple(r) for r in disease_queries.candidate_counts_frame(wide).collect()}
+    assert rows == {("d1", 148, 2), ("d2", 150, 0)}
