@@ -2,7 +2,7 @@ import pytest
 
 from medgraph.operators import traverse
 from medgraph.operators.graph import build_graph
-from medgraph.plans import approx_queries, disease_queries
+from medgraph.plans import approx_queries, disease_queries, graph_algorithms
 from tests import graphs
 
 # Answers that must not list the genes which lead from a disease to its compounds.
@@ -43,3 +43,9 @@ def test_candidates_fill_several_words(wide):
 def test_counts_leave_known_drugs_out(wide):
     rows = {tuple(r) for r in disease_queries.candidate_counts_frame(wide).collect()}
     assert rows == {("d1", 148, 2), ("d2", 150, 0)}
+
+
+def test_reach_is_counted_from_sets(wide):
+    reach = graph_algorithms.two_hop_reach_frame(wide)
+    assert any("bit_or" in line for line in plan_lines(reach))
+    assert {tuple(r) for r in reach.collect()} == {("d1", 3, 6), ("d2", 1, 4)}
