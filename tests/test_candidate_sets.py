@@ -10,6 +10,7 @@ BY_SETS = [
     traverse.treatment_candidates,
     disease_queries.candidate_counts_frame,
     approx_queries.approx_candidate_counts_frame,
+    disease_queries.opposite_path_count_frame,
 ]
 
 
