@@ -50,3 +50,10 @@ def test_reach_is_counted_from_sets(wide):
     reach = graph_algorithms.two_hop_reach_frame(wide)
     assert any("bit_or" in line for line in plan_lines(reach))
     assert {tuple(r) for r in reach.collect()} == {("d1", 3, 6), ("d2", 1, 4)}
+
+
+def test_candidates_of_asked_diseases_only(spark, wide):
+    asked = traverse.diseases_matching(spark.createDataFrame([("d1",), ("D2",), (None,)], "disease_id string"), wide)
+    candidates = traverse.treatment_candidates(wide, asked)
+    assert not [line for line in plan_lines(candidates) if "disease_id#" in line and "gene_id#" in line]
+    assert {r.disease_id for r in candidates.collect()} == {"d1"} and candidates.count() == 148
