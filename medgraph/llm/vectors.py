@@ -17,6 +17,8 @@ from pyspark.sql.window import Window
 
 BLOCK = 8192
 QUERY_BLOCK = 1024
+# Blocks are dealt to so many shelves at most, each of which gets one copy of the queries.
+SHELVES = 64
 # Standard deviations of the estimate that the bounds allow for.
 SURE = 2.5
 
@@ -105,8 +107,10 @@ def nearest(frame: DataFrame, is_query, k: int = 5, key: str = "vec_id",
 
     data, blocks = packed(usable, BLOCK, "data")
     queries, _ = packed(usable.where("query"), QUERY_BLOCK, "asked")
-    pairs = data.join(queries.withColumn("data", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))),
-                      ["data", "dim"])
+    shelves = min(blocks, SHELVES)
+    copies = queries.withColumn("shelf", F.explode(F.sequence(F.lit(0), F.lit(shelves - 1))))
+    # Spark takes packed rows for small ones and would send all copies through the driver.
+    pairs = data.withColumn("shelf", F.col("data") % shelves).join(copies.hint("merge"), ["shelf", "dim"])
 
     def search(batches):
         for batch in batches:
