@@ -171,3 +171,16 @@ def test_labels_settle_after_any_number_of_rounds(spark, rounds):
     for node in got:
         near = [got[b] for a, b in links if a == node]
         assert all(near.count(label) <= near.count(got[node]) for label in near)
+
+
+def test_reached_nodes_are_kept_as_sets(spark):
+    """1,100 nodes lead to one that leads back to the first and on to a last one."""
+    arcs = spark.range(1100).selectExpr("concat('n', id) AS source", "'hub' AS target").union(
+        spark.createDataFrame([("hub", "n0"), ("hub", "z"), ("z", "z")], "source string, target string"))
+    sets, _ = alg.reached_sets(arcs)
+    assert sets.count() < 4 * 1101
+    rels = arcs.selectExpr("source", "'GrG' AS rel_type", "target")
+    got = {r.id: (r.reach, r.depth) for r in ga.regulation_reach_frame(rels).collect()}
+    assert got == {f"n{i}": (3 if i else 2, 2) for i in range(1100)} | {"hub": (2, 1), "z": (0, 0)}
+    pairs = alg.reachability(arcs, spark.createDataFrame([("n7",), ("z",)], "start string"))
+    assert {tuple(r) for r in pairs.collect()} == {("n7", "hub", 1), ("n7", "n0", 2), ("n7", "z", 2)}
