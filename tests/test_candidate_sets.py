@@ -57,3 +57,8 @@ def test_candidates_of_asked_diseases_only(spark, wide):
     candidates = traverse.treatment_candidates(wide, asked)
     assert not [line for line in plan_lines(candidates) if "disease_id#" in line and "gene_id#" in line]
     assert {r.disease_id for r in candidates.collect()} == {"d1"} and candidates.count() == 148
+
+
+def test_listed_candidates_are_dealt_by_compound(wide):
+    """Files then name few compounds each, which keeps them small."""
+    assert any("hashpartitioning(word#" in line for line in plan_lines(traverse.treatment_candidates(wide)))
