@@ -62,3 +62,10 @@ def test_candidates_of_asked_diseases_only(spark, wide):
 def test_listed_candidates_are_dealt_by_compound(wide):
     """Files then name few compounds each, which keeps them small."""
     assert any("hashpartitioning(word#" in line for line in plan_lines(traverse.treatment_candidates(wide)))
+
+
+def test_listed_candidates_of_asked_diseases_are_dealt_by_compound(spark, wide):
+    asked = spark.createDataFrame([("d2",)], "disease_id string")
+    candidates = traverse.treatment_candidates(wide, asked)
+    assert any("hashpartitioning(word#" in line for line in plan_lines(candidates))
+    assert {tuple(r) for r in candidates.collect()} == {("d2", f"c{i:03}", f"C{i:03}") for i in range(150)}
