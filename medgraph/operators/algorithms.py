@@ -238,13 +238,12 @@ def bounded_ball(links: DataFrame, centres: DataFrame, radius: int) -> DataFrame
 
 # ------------------------------------------------------- set similarity
 
-def overlapping_pairs(members: DataFrame, min_shared: int) -> DataFrame:
-    """(a, b, shared, jaccard) for pairs of sets sharing at least ``min_shared``
-    elements, a < b by code point. ``members`` holds distinct (set, element).
+def element_pairs(members: DataFrame) -> DataFrame:
+    """(a, b) once for every element that two sets of ``members`` (set, element) share,
+    a < b by code point.
 
-    Counts the elements that two sets share in one self-join. An element of very
-    many sets is split into blocks, and every two blocks meet in a join key of
-    their own, so that no single task has to pair all of its sets.
+    An element of very many sets is split into blocks, and every two blocks meet in a
+    join key of their own, so that no single task has to pair all of its sets.
     """
     blocks = members.groupBy("element").agg(
         F.ceil(F.count(F.lit(1)) / SETS_PER_BLOCK).cast("int").alias("blocks"))
@@ -254,12 +253,34 @@ def overlapping_pairs(members: DataFrame, min_shared: int) -> DataFrame:
     left = dealt.select(F.col("set").alias("a"), "element", "own", "other")
     right = dealt.select(F.col("set").alias("b"), "element", F.col("other").alias("own"),
                          F.col("own").alias("other"))
-    shared = (left.join(right, ["element", "own", "other"]).where(F.col("a") < F.col("b"))
-              .groupBy("a", "b").agg(F.count(F.lit(1)).alias("shared"))
-              .where(F.col("shared") >= min_shared))
-    sizes = members.groupBy("set").agg(F.count(F.lit(1)).alias("size"))
-    return (shared.join(sizes.select(F.col("set").alias("a"), F.col("size").alias("size_a")), "a")
-            .join(sizes.select(F.col("set").alias("b"), F.col("size").alias("size_b")), "b")
+    return left.join(right, ["element", "own", "other"]).where(F.col("a") < F.col("b")).select("a", "b")
+
+
+def overlapping_pairs(members: DataFrame, min_shared: int) -> DataFrame:
+    """(a, b, shared, jaccard) for pairs of sets sharing at least ``min_shared``
+    elements, a < b by code point. ``members`` holds distinct (set, element).
+
+    Sets that share enough elements share one beyond any ``min_shared`` - 1 of them. So
+    that many of the most common elements, which nearly all sets may hold, pair no sets.
+    Each set notes in a bit whether it holds them, and pairs found by others compare bits.
+    """
+    members = materialize(members, "set-members")
+    widest = [r["element"] for r in members.groupBy("element").agg(F.count(F.lit(1)).alias("sets"))
+              .orderBy(F.desc("sets"), "element").limit(min(min_shared - 1, 63)).collect()]
+    bit = F.lit(0).cast("long")
+    for i, element in enumerate(widest):
+        bit = F.when(F.col("element") == element, F.lit(1 << i).cast("long")).otherwise(bit)
+    sets = members.groupBy("set").agg(F.count(F.lit(1)).alias("size"), F.bit_or(bit).alias("wide"))
+
+    def side(name: str) -> DataFrame:
+        return sets.select(F.col("set").alias(name), F.col("size").alias(f"size_{name}"),
+                           F.col("wide").alias(f"wide_{name}"))
+
+    shared = F.col("others") + F.bit_count(F.col("wide_a").bitwiseAND(F.col("wide_b")))
+    return (element_pairs(members.where(bit == 0)).groupBy("a", "b").agg(F.count(F.lit(1)).alias("others"))
+            .where(F.col("others") >= min_shared - len(widest))
+            .join(side("a"), "a").join(side("b"), "b").withColumn("shared", shared)
+            .where(F.col("shared") >= min_shared)
             .select("a", "b", "shared",
                     (F.col("shared") / (F.col("size_a") + F.col("size_b") - F.col("shared")))
                     .alias("jaccard")))
