@@ -147,6 +147,38 @@ def test_reach_of_self_loop_and_cycle(spark):
     assert got == {"g1": (0, 0), "g2": (2, 2), "g3": (2, 1)}
 
 
+def test_path_lengths_match_search_and_spare_hubs(spark, monkeypatch):
+    rng = np.random.default_rng(4)
+    chords = {(int(a), int(b)) for a, b in rng.integers(0, 60, (50, 2)) if a != b}
+    # All but a few nodes are linked to a hub of their own half, which has many more neighbours.
+    chords |= {(i, 100 + i % 2) for i in range(40)} | {(100 + i % 2, 200 + i) for i in range(2000)}
+    near = {}
+    for a, b in chords:
+        near.setdefault(a, set()).add(b)
+        near.setdefault(b, set()).add(a)
+    pairs = [(a, b) for a in range(0, 62, 3) for b in range(1, 62, 3)]
+    want = {}
+    for a, b in pairs:
+        reached = {a}
+        for hops in range(1, 5):
+            reached = reached | {y for x in reached for y in near.get(x, ())}
+            if b in reached:
+                want[a, b] = hops
+                break
+    saved, save = [], alg._checkpoint
+    monkeypatch.setattr(alg, "_checkpoint", lambda df: saved.append(save(df)) or saved[-1])
+    links = spark.createDataFrame([(a, b) for a in near for b in near[a]], "a int, b int")
+    got = {(r.a, r.b): r.hops for r in alg.path_lengths(spark.createDataFrame(pairs, "a int, b int"), links, 4).collect()}
+    assert got == want and set(want.values()) == {1, 2, 3, 4} and len(want) < len(pairs)
+    # Balls around the ends would list a hub's neighbours for nearly every one of them.
+    one_hub = spark.createDataFrame([(a, b) for a in range(40, 60) for b in range(20)], "a int, b int")
+    star = spark.range(20, 5000).selectExpr("cast(id as int) a", "-1 b").union(spark.range(20).selectExpr("cast(id as int)", "-1"))
+    saved.clear()
+    found = alg.path_lengths(one_hub, star.union(star.select("b", "a")), 4).collect()
+    assert len(found) == 400 and {r.hops for r in found} == {2}
+    assert all(df.count() <= 400 for df in saved[2:])
+
+
 def test_long_chain_is_one_component_in_few_rounds(spark, monkeypatch):
     order = [0, *range(2, 400), 1, *range(400, 800)]
     links = spark.createDataFrame(list(zip(order, order[1:])), "a long, b long")
