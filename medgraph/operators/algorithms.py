@@ -322,27 +322,28 @@ def clustering(links: DataFrame) -> DataFrame:
 
     Links are turned towards the end with more links. Even a hub then has few
     outgoing ones, at most the root of twice their number, so pairing them stays cheap.
+    Nodes are numbered in that order, which keeps lists of them short.
     """
     links = _checkpoint(links)
-    degrees = links.groupBy("a").agg(F.count(F.lit(1)).alias("links"))
-    rank = F.struct("links", F.col("a").alias("id"))
-    ends = degrees.select(F.col("a").alias("id"), rank.alias("rank"))
-    turned = _checkpoint(links.where(F.col("a") < F.col("b"))
-                         .join(ends.select(F.col("id").alias("a"), F.col("rank").alias("rank_a")), "a")
-                         .join(ends.select(F.col("id").alias("b"), F.col("rank").alias("rank_b")), "b")
-                         .select(F.least("rank_a", "rank_b").alias("low"), F.greatest("rank_a", "rank_b").alias("high"))
-                         .select(F.col("low.id").alias("low"), F.col("high.id").alias("high"), F.col("high.links").alias("n")))
-    one, two = (turned.select("low", F.struct("n", "high").alias(name)) for name in ("one", "two"))
-    wedges = one.join(two, "low").where(F.col("one") < F.col("two")).select(
-        F.col("low").alias("corner"), F.col("one.high").alias("low"), F.col("two.high").alias("high"))
-    triangles = (wedges.join(turned.select("low", "high"), ["low", "high"])
-                 .select(F.explode(F.array("corner", "low", "high")).alias("a"))
-                 .groupBy("a").agg(F.count(F.lit(1)).alias("triangles")))
+    degrees = _checkpoint(row_numbers(links.groupBy(F.col("a").alias("id")).agg(F.count(F.lit(1)).alias("links")),
+                                      [F.col("links"), F.col("id")], "code"))
+    ends = {c: degrees.select(F.col("id").alias(c), F.col("code").alias(f"code_{c}")) for c in ("a", "b")}
+    turned = _checkpoint(links.where(F.col("a") < F.col("b")).join(ends["a"], "a").join(ends["b"], "b").select(
+        F.least("code_a", "code_b").alias("low"), F.greatest("code_a", "code_b").alias("high")))
+    # Each node sends its neighbours as one list to every one of them, to be compared with theirs.
+    lists = _checkpoint(turned.groupBy("low").agg(F.array_sort(F.collect_list("high")).alias("nexts")))
+    sent = lists.select(F.col("low").alias("corner"), "nexts", F.posexplode("nexts").alias("at", "low")).select(
+        "corner", "low", F.slice("nexts", F.col("at") + 2, F.size("nexts")).alias("others")).where(F.size("others") > 0)
+    closed = sent.join(lists, "low").select("corner", "low", F.array_intersect("others", "nexts").alias("closing"))
+    triangles = (closed.where(F.size("closing") > 0)
+                 .select(F.explode(F.concat(
+                     F.array(*(F.struct(F.col(c).alias("code"), F.size("closing").alias("n")) for c in ("corner", "low"))),
+                     F.transform("closing", lambda c: F.struct(c.alias("code"), F.lit(1).alias("n"))))).alias("end"))
+                 .groupBy("end.code").agg(F.sum("end.n").alias("triangles")))
     found = F.coalesce("triangles", F.lit(0).cast("long"))
     pairs = F.col("links") * (F.col("links") - 1) / 2
-    return degrees.join(triangles, "a", "left").select(
-        F.col("a").alias("id"), "links", found.alias("triangles"),
-        F.when(F.col("links") > 1, found / pairs).alias("clustering"))
+    return degrees.join(triangles, "code", "left").select(
+        "id", "links", found.alias("triangles"), F.when(F.col("links") > 1, found / pairs).alias("clustering"))
 
 
 # --------------------------------------------------------- communities

@@ -201,6 +201,15 @@ def test_clustering_of_a_hub(spark):
     assert set(got.values()) == {(3, 2, 2 / 3)}
 
 
+def test_clustering_lists_neighbours_not_pairs(spark, monkeypatch):
+    saved, save = [], alg._checkpoint
+    monkeypatch.setattr(alg, "_checkpoint", lambda df: saved.append(save(df)) or saved[-1])
+    links = spark.range(40).selectExpr("id AS a").join(spark.range(40).selectExpr("id AS b"), how="cross").where("a != b")
+    got = {tuple(r) for r in alg.clustering(links).collect()}
+    assert got == {(i, 39, 39 * 38 // 2, 1.0) for i in range(40)}
+    assert saved[-1].count() == 39
+
+
 @pytest.mark.parametrize("rounds", [0, 1, 20])
 def test_labels_settle_after_any_number_of_rounds(spark, rounds):
     rng = np.random.default_rng(5)
