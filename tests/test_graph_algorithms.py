@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from medgraph.operators import algorithms as alg
-from medgraph.operators.graph import relationships, stored_nodes
+from medgraph.operators.graph import Graph, relationships, stored_nodes
 from medgraph.plans import graph_algorithms as ga
 from medgraph.sources import tables
 from tests.oracle import assert_matches_sql
@@ -139,6 +139,17 @@ def test_elements_of_nearly_all_sets_pair_none(spark, monkeypatch):
     assert paired[0].count() == 150
 
 
+def test_a_gene_of_all_diseases_pairs_none(spark, monkeypatch):
+    rels = [(f"d{i:03}", "Disease", "DaG", g, "Gene") for i in range(200) for g in ("hub", f"x{i // 2}", f"y{i // 2}")]
+    graph = Graph(nodes=None, relationships=spark.createDataFrame(
+        rels, "source string, source_kind string, rel_type string, target string, target_kind string"))
+    paired, pair = [], alg.element_pairs
+    monkeypatch.setattr(alg, "element_pairs", lambda members: paired.append(pair(members)) or paired[-1])
+    got = ga.similar_frame(graph, "Disease", ("DaG",), "disease_a", "disease_b").collect()
+    assert {tuple(r) for r in got} == {(f"d{i:03}", f"d{i + 1:03}", 3, 1.0) for i in range(0, 200, 2)}
+    assert paired[0].count() < 200
+
+
 def test_reach_of_self_loop_and_cycle(spark):
     rels = spark.createDataFrame(
         [("g1", "GrG", "g1"), ("g2", "GrG", "g3"), ("g3", "GrG", "g2"), ("g3", "GrG", "g4")],
