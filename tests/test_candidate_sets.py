@@ -1,3 +1,5 @@
+import re
+
 import pytest
 
 from medgraph.operators import traverse
@@ -69,3 +71,14 @@ def test_listed_candidates_of_asked_diseases_are_dealt_by_compound(spark, wide):
     candidates = traverse.treatment_candidates(wide, asked)
     assert any("hashpartitioning(word#" in line for line in plan_lines(candidates))
     assert {tuple(r) for r in candidates.collect()} == {("d2", f"c{i:03}", f"C{i:03}") for i in range(150)}
+
+
+PAIRED = [traverse.treatment_candidates]
+
+
+@pytest.mark.parametrize("answer", PAIRED, ids=[f.__name__ for f in PAIRED])
+def test_pairs_are_added_up_where_they_arise(wide, answer):
+    """Nothing is dealt by disease together with compounds after both have met."""
+    plan = "\n".join(plan_lines(answer(wide)))
+    after, met, _ = plan.partition("hashpartitioning(share#")
+    assert met and not re.search(r"hashpartitioning\(disease_id#\d+, (compound_id|word)#", after)
