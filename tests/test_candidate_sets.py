@@ -73,7 +73,7 @@ def test_listed_candidates_of_asked_diseases_are_dealt_by_compound(spark, wide):
     assert {tuple(r) for r in candidates.collect()} == {("d2", f"c{i:03}", f"C{i:03}") for i in range(150)}
 
 
-PAIRED = [traverse.treatment_candidates]
+PAIRED = [traverse.treatment_candidates, traverse.weighted_scores]
 
 
 @pytest.mark.parametrize("answer", PAIRED, ids=[f.__name__ for f in PAIRED])
