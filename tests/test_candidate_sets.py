@@ -73,7 +73,7 @@ def test_listed_candidates_of_asked_diseases_are_dealt_by_compound(spark, wide):
     assert {tuple(r) for r in candidates.collect()} == {("d2", f"c{i:03}", f"C{i:03}") for i in range(150)}
 
 
-PAIRED = [traverse.treatment_candidates, traverse.weighted_scores]
+PAIRED = [traverse.treatment_candidates, traverse.weighted_scores, traverse.candidate_support]
 
 
 @pytest.mark.parametrize("answer", PAIRED, ids=[f.__name__ for f in PAIRED])
@@ -82,3 +82,14 @@ def test_pairs_are_added_up_where_they_arise(wide, answer):
     plan = "\n".join(plan_lines(answer(wide)))
     after, met, _ = plan.partition("hashpartitioning(share#")
     assert met and not re.search(r"hashpartitioning\(disease_id#\d+, (compound_id|word)#", after)
+
+
+def test_support_of_a_compound_with_many_genes(spark):
+    """Its genes fill two words, and each anatomy still counts once."""
+    genes = [f"g{i:03}" for i in range(100)]
+    nodes = [("d", "one", "Disease"), ("a", "place", "Anatomy"), ("b", "other", "Anatomy"), ("c", "C", "Compound"),
+             ("e", "E", "Compound"), *[(g, g, "Gene") for g in genes]]
+    edges = [("d", "DlA", "a"), ("d", "DlA", "b"), ("e", "CtD", "d"), ("e", "CdG", "g000"), ("b", "AuG", "g099"),
+             *[("a", "AuG", g) for g in genes], *[("c", "CdG", g) for g in genes]]
+    graph = build_graph(graphs.node_rows(spark, nodes), graphs.edge_rows(spark, edges))
+    assert [tuple(r) for r in traverse.candidate_support(graph).collect()] == [("d", "c", 100, 2, 101)]
